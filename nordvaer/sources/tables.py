@@ -101,5 +101,15 @@ def append_observations(df: DataFrame, path: str) -> bool:
     batch = curated_projection(df)
     if batch.isEmpty():
         return False
-    batch.write.mode("append").partitionBy("Date_LTC").parquet(path)
+    partitioned_write(batch, "Date_LTC").mode("append").parquet(path)
     return True
+
+
+def partitioned_write(df: DataFrame, *cols: str):
+    """A writer partitioned by ``cols`` whose files are sized by AQE.
+
+    The rebalance hint shuffles rows by the partition columns, so each date
+    lands in few files instead of one file per task and date, and AQE splits
+    a date that holds far more rows than the others.
+    """
+    return df.hint("rebalance", *cols).write.partitionBy(*cols)
