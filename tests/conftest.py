@@ -60,3 +60,21 @@ def duck(tables_dir):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    root = _data_root()
+    if not root or not os.path.isdir(os.path.join(root, "odd")):
+        pytest.skip("no odd tables under TEST_DATA_DIR")
+    return os.path.join(root, "odd")
+
+
+def duck_over(path: str):
+    """A DuckDB connection with every test table of ``path`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
+    return con
