@@ -197,11 +197,12 @@ def flatten_payload(accepted: DataFrame, leaves: list[tuple[list[str], T.DataTyp
     )
 
 
-def curate_raw(raw: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
+def curate_raw(raw: DataFrame, zone: str = "Europe/Oslo", keep: tuple = ()) -> DataFrame:
     """Curated rows from the raw layer, columns taken by name.
 
-    ``ingest_date`` and the other raw columns are dropped.  A raw layer that
-    lacks a leaf gives a NULL column.
+    ``ingest_date`` and the other raw columns are dropped unless named in
+    ``keep``, which are passed through after the curated columns.  A raw layer
+    that lacks a leaf gives a NULL column.
     """
     present = set(raw.columns)
 
@@ -227,7 +228,7 @@ def curate_raw(raw: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
         "Rain_1h": col("rain_1h", "double"),
         "Weather_description": col("weather_description", "string"),
     }
-    return raw.select(*[cols[c].alias(c) for c in CURATED_COLUMNS])
+    return raw.select(*[cols[c].alias(c) for c in CURATED_COLUMNS], *keep)
 
 
 def observation_lag(accepted: DataFrame) -> DataFrame:

@@ -43,3 +43,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
+
+
+def run_database(spark: SparkSession, job: str) -> str:
+    """A new catalog database for one run of ``job``, stored in the shared folder.
+
+    Managed tables of this database keep their files under that folder, so
+    dropping a table or a partition through the catalog removes its files.
+    """
+    name = f"nordvaer_{job}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{run_dir(spark, job)}'")
+    return name
