@@ -7,6 +7,8 @@ the same rows and leaves every other partition alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,30 @@ def fingerprint(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["s"])
 
 
+def overwrite_table_partition(df: DataFrame, table: str, col: str, value) -> None:
+    """Replace the single partition ``col = value`` of ``table`` with ``df``'s rows.
+
+    ``table`` is a catalog table partitioned by ``col``; it is created from
+    ``df`` on first use.  A static partition spec limits the overwrite to that
+    one partition whatever the session's overwrite mode, so every other
+    partition is left as it is.  ``df`` carries ``col`` as a column; its value
+    must be ``value`` on every row.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.partitionBy(col).format("parquet").saveAsTable(table)
+        return
+    data_cols = [c for c in spark.table(table).columns if c != col]
+    view = f"overwrite_{uuid.uuid4().hex}"
+    df.select(*data_cols).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({col} = DATE '{value}') "
+                  f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(table)
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 

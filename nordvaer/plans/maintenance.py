@@ -18,7 +18,7 @@ from nordvaer.operators.maintenance import (
     distinct_values,
     fingerprint,
     overwrite_partitions,
-    table_exists,
+    overwrite_table_partition,
 )
 from nordvaer.schemas import CURATED_COLUMNS, CURATED_SCHEMA, HOURLY_COLUMNS, HOURLY_SCHEMA
 from nordvaer.session import run_database, run_dir
@@ -51,12 +51,7 @@ def snapshot_table(spark: SparkSession, source: DataFrame, table: str, as_of) ->
     """
     day = _date(as_of)
     rows = source.select(*CURATED_COLUMNS, F.lit(day).alias("snapshot_date"))
-    if table_exists(spark, table):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .insertInto(table))
-        spark.catalog.refreshTable(table)
-    else:
-        rows.write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
+    overwrite_table_partition(rows, table, "snapshot_date", day)
     return spark.table(table).filter(F.col("snapshot_date") == F.lit(day))
 
 
@@ -103,13 +98,7 @@ def archive_raw_day(spark: SparkSession, raw_table: str, archive_table: str, as_
     n, checksum = fingerprint(source)
     if n == 0:
         return spark.createDataFrame([(day, 0, False)], ARCHIVE_RESULT_SCHEMA)
-    if table_exists(spark, archive_table):
-        cols = spark.table(archive_table).columns
-        (source.select(*cols).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").insertInto(archive_table))
-        spark.catalog.refreshTable(archive_table)
-    else:
-        source.write.partitionBy("ingest_date").format("parquet").saveAsTable(archive_table)
+    overwrite_table_partition(source, archive_table, "ingest_date", day)
     copy = spark.table(archive_table).filter(F.col("ingest_date") == F.lit(day))
     copied = fingerprint(copy.select(*source.columns))
     if copied != (n, checksum):
