@@ -17,6 +17,8 @@ from nordvaer.functions.timeutil import instant_to_local, local_date, local_hour
 from nordvaer.operators import payload as P
 from nordvaer.schemas import CURATED_COLUMNS, RAW_CORE_COLUMNS, REJECT_REASONS
 from nordvaer.session import run_dir
+from nordvaer.sources.provider import fetch_observations as provider_fetch
+from nordvaer.sources.provider import http_transport
 from nordvaer.sources.tables import (
     append_observations,
     partitioned_write,
@@ -87,6 +89,20 @@ def poll_request_plan(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN
     return request_plan(station_list_load(spark, tables_dir), run_date)
 
 
+def fetch_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       run_date=DEFAULT_RUN_DATE, base_url: str = DEFAULT_BASE_URL,
+                       api_key: str | None = None, transport=None, concurrency: int = 8) -> DataFrame:
+    """Send one run's requests to the provider and store each answer or error as a response row.
+
+    ``transport`` defaults to an HTTP GET with ``api_key`` added to each
+    address.  Returns the stored responses, ready for the triage.
+    """
+    out = out_dir or run_dir(spark, "fetch_observations")
+    plan = request_plan(station_list_load(spark, tables_dir), run_date, base_url=base_url)
+    send = transport or http_transport(api_key)
+    return provider_fetch(spark, plan, send, f"{out}/responses", concurrency)
+
+
 # ---------------------------------------------------------------------------
 # Campaign gate and poll labels.
 
