@@ -113,3 +113,20 @@ def partitioned_write(df: DataFrame, *cols: str):
     a date that holds far more rows than the others.
     """
     return df.hint("rebalance", *cols).write.partitionBy(*cols)
+
+
+def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The station list kept as a CSV file with a header: ``point_id``, ``lat``, ``lon``.
+
+    Columns are found by header name, so a file listing ``lon`` before
+    ``lat`` reads the same.  Every row is kept, repeats included; a value that
+    is not a number reads as NULL.  All fields are read as text (no schema
+    inference pass over the file) and cast once.  ``point_id`` numbers the
+    rows uniquely when the file has no such column.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    point_id = (F.col("point_id").try_cast("long") if "point_id" in raw.columns
+                else F.monotonically_increasing_id())
+    return raw.select(point_id.alias("point_id"),
+                      F.trim(F.col("lat")).try_cast("double").alias("lat"),
+                      F.trim(F.col("lon")).try_cast("double").alias("lon"))
