@@ -198,18 +198,21 @@ def linked_locations(locs: DataFrame, threshold_km: float) -> DataFrame:
                  .select(F.col("loc_id").alias("src"), F.col("nb_id").alias("dst")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component, by min-label propagation.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` in both
     directions.  Each round, a vertex takes the smallest label among itself
     and its neighbours; the labels are checkpointed every round so lineage
-    stays one round deep, and the loop stops when no label changes.
+    stays one round deep, and the loop stops when no label changes.  Labels
+    only ever decrease, so the loop ends after at most the longest shortest
+    path of a component.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offers = (edges.join(labels, edges.src == labels.id)
                        .select(F.col("dst").alias("id"), F.col("label").alias("offer")))
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
@@ -219,10 +222,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                      .checkpoint())
         changed = not new.filter(F.col("_changed")).isEmpty()
         labels = new.select("id", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels
 
 
