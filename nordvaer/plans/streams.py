@@ -26,6 +26,7 @@ from nordvaer.streaming.batches import (
     append_batch,
     file_stream,
     run_to_end,
+    start_every,
     upsert_touched_dates,
 )
 
@@ -52,7 +53,8 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def streamed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table kept by a stream, columns in ``schema`` order; empty before the first batch."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -82,11 +84,26 @@ def ingest_batch(out_dir: str):
     return each_batch
 
 
+def ingest_writer(spark: SparkSession, responses_dir: str, out_dir: str, files_per_batch: int = 1):
+    stream = file_stream(spark, responses_dir, RESPONSES_SCHEMA, files_per_batch)
+    return stream.writeStream.foreachBatch(ingest_batch(out_dir))
+
+
 def run_ingest_stream(spark: SparkSession, responses_dir: str, out_dir: str,
                       files_per_batch: int = 1) -> None:
     """Ingest every response file of ``responses_dir`` not yet ingested into ``out_dir``."""
-    stream = file_stream(spark, responses_dir, RESPONSES_SCHEMA, files_per_batch)
-    run_to_end(stream.writeStream.foreachBatch(ingest_batch(out_dir)), f"{out_dir}/_checkpoint")
+    run_to_end(ingest_writer(spark, responses_dir, out_dir, files_per_batch), f"{out_dir}/_checkpoint")
+
+
+def start_ingest_stream(spark: SparkSession, responses_dir: str, out_dir: str,
+                        processing_time: str = "1 hour", files_per_batch: int = 100):
+    """Keep ingesting response files as they land, checking every ``processing_time``.
+
+    Returns the running query; the outputs are read with :func:`streamed_curated`,
+    :func:`streamed_raw` and :func:`streamed_quarantine`.
+    """
+    return start_every(ingest_writer(spark, responses_dir, out_dir, files_per_batch),
+                       f"{out_dir}/_checkpoint", processing_time)
 
 
 def streamed_curated(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -98,7 +115,7 @@ def streamed_raw(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streamed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_or_empty(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+    return streamed_table(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
 def ingest_stream(spark: SparkSession, responses_dir: str, out_dir: str,
@@ -129,11 +146,13 @@ def coverage(rows: DataFrame) -> DataFrame:
 
 
 def run_date_upsert_stream(spark: SparkSession, observations_dir: str, out_dir: str, table: str,
-                           compute, files_per_batch: int = 1) -> str:
+                           compute, files_per_batch: int = 1, processing_time: str | None = None):
     """Keep ``out_dir/<table>`` equal to ``compute`` over every observation streamed so far.
 
     Streamed rows are kept in a row store partitioned by local date; each
-    batch rebuilds the dates it touches.  Returns the table's path.
+    batch rebuilds the dates it touches.  Without ``processing_time`` the
+    files present are processed and the table's path is returned; with it
+    the query keeps running and is returned.
     """
     store, table_path = f"{out_dir}/observations", f"{out_dir}/{table}"
 
@@ -142,7 +161,10 @@ def run_date_upsert_stream(spark: SparkSession, observations_dir: str, out_dir:
                              lambda p: read_curated_layer(spark, p))
 
     stream = file_stream(spark, observations_dir, CURATED_SCHEMA, files_per_batch)
-    run_to_end(stream.writeStream.foreachBatch(each_batch), f"{out_dir}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(each_batch)
+    if processing_time is not None:
+        return start_every(writer, f"{out_dir}/_checkpoint", processing_time)
+    run_to_end(writer, f"{out_dir}/_checkpoint")
     return table_path
 
 
@@ -157,7 +179,7 @@ def coverage_stream(spark: SparkSession, observations_dir: str, out_dir: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Reporting stations per local date and hour maintained from streamed observations."""
     path = run_date_upsert_stream(spark, observations_dir, out_dir, "coverage", coverage, files_per_batch)
-    return _read_or_empty(spark, path, COVERAGE_SCHEMA)
+    return streamed_table(spark, path, COVERAGE_SCHEMA)
 
 
 def daily_summary_stream(spark: SparkSession, observations_dir: str, out_dir: str,
@@ -165,4 +187,4 @@ def daily_summary_stream(spark: SparkSession, observations_dir: str, out_dir: st
     """Daily station summaries maintained from streamed observations."""
     path = run_date_upsert_stream(spark, observations_dir, out_dir, "daily_summary",
                                   daily_station_summary, files_per_batch)
-    return _read_or_empty(spark, path, DAILY_SUMMARY_SCHEMA)
+    return streamed_table(spark, path, DAILY_SUMMARY_SCHEMA)

@@ -65,6 +65,15 @@ def upsert_touched_dates(batch: DataFrame, batch_id: int, store_path: str, table
         overwrite_partitions(compute(rows), table_path, "Date_LTC")
 
 
+def start_every(writer, checkpoint: str, processing_time: str) -> StreamingQuery:
+    """Start a stream that checks for new files every ``processing_time`` (e.g. ``"1 hour"``).
+
+    The query keeps running until stopped; stopping and starting again with
+    the same ``checkpoint`` resumes after the last committed batch.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=processing_time).start()
+
+
 def run_to_end(writer, checkpoint: str) -> StreamingQuery:
     """Start a stream that processes every file present now, in batches, then stops.
 

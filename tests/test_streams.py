@@ -102,3 +102,19 @@ def test_triage_stream_quarantines_each_reject_once(spark, odd_dir, scratch_dir)
     rejected = ingest.response_triage(spark, source, out_dir=f"{scratch_dir}/batch").filter(~F.col("accepted"))
     assert_same_rows([tuple(r) for r in got.collect()],
                      [tuple(r) for r in rejected.select("response_id", "reason").collect()])
+
+
+def test_continuous_trigger_picks_up_new_files(spark, odd_dir, scratch_dir):
+    obs = read_observations(spark, odd_dir)
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/job"
+    land(obs, landing, 0)
+    query = streams.run_date_upsert_stream(spark, landing, out, "coverage", streams.coverage,
+                                           files_per_batch=10, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        land(obs, landing, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.streamed_table(spark, f"{out}/coverage", streams.COVERAGE_SCHEMA)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in streams.coverage(obs).collect()])
