@@ -149,7 +149,8 @@ def nearest_locations(locs: DataFrame, base_cell: float = BASE_CELL) -> DataFram
     every other.
     """
     ensure_checkpoint_dir(locs.sparkSession)
-    all_locs = locs.select("loc_id", "lat", "lon", "_x", "_y", "_z").checkpoint()
+    loc_cols = ["loc_id", "lat", "lon", "_x", "_y", "_z"]
+    all_locs = locs.select(*loc_cols).checkpoint()
     pending = all_locs
     resolved: DataFrame | None = None
     size = base_cell
@@ -160,15 +161,19 @@ def nearest_locations(locs: DataFrame, base_cell: float = BASE_CELL) -> DataFram
         best = (pairs.groupBy("loc_id")
                      .agg(F.min(F.struct(dist.alias("d"), F.col("nb_id"), F.col("_chord")))
                            .alias("_b")))
-        # A small margin keeps rounding in the chord from resolving a point early.
+        # One checkpointed row per pending location, candidate or not; a
+        # small margin keeps rounding in the chord from resolving a point early.
         inside = F.col("_b._chord") <= F.lit(size * (1.0 - 1e-9))
-        found = best.filter(F.lit(final) | inside).checkpoint()
-        part = found.select(F.col("loc_id"), F.col("_b.nb_id").alias("nb_id"),
-                            F.col("_b.d").alias("distance_km"))
+        step = (pending.join(best, "loc_id", "left")
+                       .withColumn("_done", F.lit(final) | F.coalesce(inside, F.lit(False)))
+                       .checkpoint())
+        # A location alone on the sphere has no candidate even then: no row.
+        part = (step.filter(F.col("_done") & F.col("_b").isNotNull())
+                    .select("loc_id", F.col("_b.nb_id").alias("nb_id"), F.col("_b.d").alias("distance_km")))
         resolved = part if resolved is None else resolved.unionByName(part)
         if final:
             break
-        pending = pending.join(found.select("loc_id"), "loc_id", "left_anti").checkpoint()
+        pending = step.filter(~F.col("_done")).select(*loc_cols)
         if pending.isEmpty():
             break
         size = min(2.0, size * CELL_GROWTH)
