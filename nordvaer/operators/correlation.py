@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nordvaer.functions.geo import haversine_km
 from nordvaer.functions.timeutil import hour_index
 
 # Stations per block: one group holds at most two blocks' stations.
@@ -116,3 +117,28 @@ def pairwise_correlation(series: DataFrame, value: str, min_common: int = 48,
                 | (var_b <= F.lit(CONSTANT_TOLERANCE) * (F.col("syy") / n)))
     r = F.when(~constant, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
     return totals.select("name_a", "name_b", F.col("n").alias("common_hours"), r.alias("r"))
+
+
+def correlation_by_distance(pairs: DataFrame, locations: DataFrame, bin_km: float = 25.0) -> DataFrame:
+    """How correlation falls off with distance: pairs binned by great-circle distance.
+
+    ``pairs`` has ``name_a``, ``name_b`` and ``r``; ``locations`` has one
+    ``name``, ``lat_api``, ``lon_api`` per name.  Pairs with a NULL ``r`` or a
+    name without both coordinates are left out.  A pair at ``d`` km falls in
+    the bin ``[k * bin_km, (k + 1) * bin_km)`` with ``k = floor(d / bin_km)``.
+    Only bins holding a pair are returned.
+    """
+    loc = locations.select("name", "lat_api", "lon_api") \
+                   .filter(F.col("lat_api").isNotNull() & F.col("lon_api").isNotNull())
+    a = loc.select(F.col("name").alias("name_a"), F.col("lat_api").alias("lat_a"), F.col("lon_api").alias("lon_a"))
+    b = loc.select(F.col("name").alias("name_b"), F.col("lat_api").alias("lat_b"), F.col("lon_api").alias("lon_b"))
+    dist = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
+    binned = (pairs.filter(F.col("r").isNotNull())
+                   .join(a, "name_a").join(b, "name_b")
+                   .select(F.floor(dist / F.lit(bin_km)).alias("k"), dist.alias("d"), "r"))
+    return (binned.groupBy("k")
+                  .agg(F.count("*").alias("pairs"), F.avg("d").alias("mean_distance_km"),
+                       F.avg("r").alias("mean_r"), F.min("r").alias("min_r"), F.max("r").alias("max_r"))
+                  .select((F.col("k") * F.lit(bin_km)).cast("double").alias("distance_from_km"),
+                          ((F.col("k") + 1) * F.lit(bin_km)).cast("double").alias("distance_to_km"),
+                          "pairs", "mean_distance_km", "mean_r", "min_r", "max_r"))

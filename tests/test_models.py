@@ -21,8 +21,8 @@ from nordvaer.operators.correlation import pairwise_correlation
 from nordvaer.plans import models
 
 
-@pytest.mark.parametrize("name", ["station_temperature_correlation", "gust_from_wind_fit",
-                                  "gap_fill_interpolation", "spatial_idw_grid"])
+@pytest.mark.parametrize("name", ["station_temperature_correlation", "station_pair_distance_correlation",
+                                  "gust_from_wind_fit", "gap_fill_interpolation", "spatial_idw_grid"])
 def test_exact_jobs_match_sql_on_odd_tables(spark, odd_dir, name):
     got = [tuple(r) for r in getattr(models, name)(spark, odd_dir).collect()]
     want = duck_over(odd_dir).execute(getattr(models, f"{name.upper()}_SQL")).fetchall()
