@@ -126,3 +126,37 @@ def test_hourly_merge_replaces_only_touched_dates(spark, tables_dir, scratch_dir
     want = hourly_means(obs)
     assert merged.count() == want.count()
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+
+
+def _partition_files(path):
+    import os
+    out = {}
+    for d in sorted(os.listdir(path)):
+        if d.startswith("Date_LTC="):
+            full = os.path.join(path, d)
+            out[d] = sorted(f for f in os.listdir(full) if f.endswith(".parquet"))
+    return out
+
+
+def test_late_batch_rewrites_only_its_own_dates(spark, tables_dir, scratch_dir):
+    obs = read_observations(spark, tables_dir)
+    dates = sorted(r[0] for r in obs.select("Date_LTC").distinct().collect() if r[0] is not None)
+    late_date = dates[0]
+    late = obs.filter(F.col("Date_LTC") == late_date)
+    on_time = obs.filter(F.col("Date_LTC").isNull() | (F.col("Date_LTC") != late_date))
+    store, hourly = f"{scratch_dir}/obs", f"{scratch_dir}/hourly"
+    append_observations(on_time, store)
+    M.write_hourly_table(hourly_means(read_curated_layer(spark, store)), hourly)
+    before = _partition_files(hourly)
+
+    # the late rows arrive after every newer date is already stored
+    append_observations(late, store)
+    merged = M.merge_hourly_batch(spark, hourly, read_curated_layer(spark, store), late)
+    after = _partition_files(hourly)
+
+    late_dir = f"Date_LTC={late_date}"
+    assert late_dir in after
+    assert {k: v for k, v in after.items() if k != late_dir} == \
+        {k: v for k, v in before.items() if k != late_dir}
+    want = hourly_means(obs)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
