@@ -56,8 +56,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "_sha")
     suspects = checked.filter("_maybe").drop("_maybe")
-    groups = suspects.groupBy("_sha").agg(F.max(F.struct("_id", "_row")).alias("_keep"),
-                                          F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that the join reads it from a shuffle of its own and can split a group of very many copies.
+    groups_path = run_dir(spark, "equal-texts")
+    (suspects.groupBy("_sha").agg(F.max(F.struct("_id", "_row")).alias("_keep"), F.count(F.lit(1)).alias("group_size"))
+     .write.parquet(groups_path))
+    groups = spark.read.parquet(groups_path)
     compared = suspects.join(groups, "_sha").select(
         "_id", F.col("_keep._id").alias("keep_id"), "group_size",
         (F.col("_row") == F.col("_keep._row")).alias("kept"), "_sha")
