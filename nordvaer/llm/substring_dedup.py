@@ -118,7 +118,9 @@ def _window_rows(width: int, shared, bits: int):
                 least = np.repeat(holder[first], np.diff(np.append(first, len(order))))
                 known = np.empty(len(at), bool)
                 known[order] = least < holder
-                window = np.where(known, mix(nodes[text].view(np.uint64) + at.astype(np.uint64)), window)
+                # What is known already needs no meeting place, so it stays with its own text.
+                window = np.where(known, mix(nodes[text].view(np.uint64)), window)
+                check[known] = 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(window.view(np.int64)), pa.array(check.view(np.int32)), pa.array(ids[text]),
                      pa.array(nodes[text]), pa.array((at - words.first[text]).astype(np.int32)), pa.array(known)],
