@@ -51,38 +51,37 @@ def source_targets(weighted: DataFrame, share: float, most_repeats: int) -> Data
             .drop("_full", "_level"))
 
 
-def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, whole copies of every document and the hash up to which one more is taken.
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Written and read again, which also tells Spark whether the table is small enough to broadcast."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    ``_low`` is the start of the bucket where the budget runs out and ``_left``
-    the words still to take from there on. Each step splits that bucket alone.
+
+def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source, the hash below which documents fit the budget (``_until``) and the words left over.
+
+    ``budgets`` has ``_source`` and ``_left``. Each step splits only the bucket
+    in which the budget runs out. The document at the edge is taken too if that
+    comes nearer to the budget.
     """
-    open_ = targets.select(
-        F.col("source").alias("_source"),
-        F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).alias("copies"),
-        F.lit(0).cast("long").alias("_low"), "target", "source_size")
-    open_ = (open_.withColumn("_left", F.col("target") - F.col("copies") * F.col("source_size"))
-             .drop("target", "source_size"))
-    width = HASH_BITS
+    open_, width = budgets.select("_source", "_left", F.lit(0).cast("long").alias("_until")), HASH_BITS
     while width > 0:
         finer = max(0, width - BUCKET_BITS)
         inside = rows.join(open_, rows.source.eqNullSafe(F.col("_source"))).filter(
-            F.shiftright("_hash", width) == F.shiftright("_low", width))
-        sums = inside.groupBy("_source", "copies", "_left", F.shiftright("_hash", finer).alias("_bucket")).agg(
+            F.shiftright("_hash", width) == F.shiftright("_until", width))
+        sums = inside.groupBy("_source", "_left", F.shiftright("_hash", finer).alias("_bucket")).agg(
             F.sum("size").alias("_words"))
         past = F.sum("_words").over(Window.partitionBy("_source").orderBy("_bucket"))
-        # The last level holds single hashes: take the one at the edge if that comes nearer.
         fits = F.col("_past") - (F.col("_words") / 2 if finer == 0 else 0) <= F.col("_left")
-        edge = (sums.withColumn("_past", past).groupBy("_source", "copies", "_left")
-                .agg(F.min(F.when(~fits, F.struct("_bucket", (F.col("_past") - F.col("_words")).alias("_before")))).alias("_edge"),
-                     F.max("_bucket").alias("_last")))
-        open_ = edge.select(
-            "_source", "copies",
-            F.shiftleft(F.coalesce("_edge._bucket", F.col("_last") + 1), finer).alias("_low"),
-            (F.col("_left") - F.coalesce("_edge._before", F.lit(0))).alias("_left"))
-        open_ = open_.checkpoint()
+        edge = F.struct("_bucket", (F.col("_past") - F.col("_words")).alias("_before"))
+        open_ = _stored(
+            sums.withColumn("_past", past).groupBy("_source", "_left")
+            .agg(F.min(F.when(~fits, edge)).alias("_edge"), F.max("_bucket").alias("_last"), F.max("_past").alias("_all"))
+            .select("_source", F.shiftleft(F.coalesce("_edge._bucket", F.col("_last") + 1), finer).alias("_until"),
+                    (F.col("_left") - F.coalesce("_edge._before", "_all")).alias("_left")), "mix-thresholds")
         width = finer
-    return open_.select("_source", "copies", F.col("_low").alias("_until"))
+    return open_
 
 
 def mix_sources(docs: DataFrame, weigh=cyclic_weights, share: float = 1.5, most_repeats: int = 2,
@@ -96,20 +95,27 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, share: float = 1.5, most_
     has size 0, an empty table gives no rows, and rows repeated with id and text
     are taken or left together. Reruns give the same mix.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "document-sizes")
-    (docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"),
-                 count_words(F.col(text_col)).alias("size"),
-                 F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - HASH_BITS).alias("_hash"))
-         .write.parquet(path))
-    rows = spark.read.parquet(path)
+    rows = _stored(
+        docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"),
+                    count_words(F.col(text_col)).alias("size"),
+                    F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - HASH_BITS).alias("_hash")),
+        "document-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(weigh(sources), share, most_repeats).checkpoint()
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = _stored(source_targets(weigh(sources), share, most_repeats).select(
+        F.col("source").alias("_source"), "source_size", "target", whole.alias("copies"),
+        (F.col("target") - whole * F.col("source_size")).alias("_left")), "mix-targets")
     cuts = _thresholds(rows, targets)
-    plan = targets.join(cuts, targets.source.eqNullSafe(cuts["_source"]), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "copies", "_until")
-    copies = F.col("copies") + (F.col("_hash") < F.col("_until")).cast("int")
+    # What the document at the edge was too long for goes to shorter ones after it.
+    shorter = (rows.join(cuts, rows.source.eqNullSafe(cuts["_source"]))
+               .filter("_hash >= _until and size <= _left").select(rows.columns))
+    last = _thresholds(shorter, cuts)
+    plan = _stored(
+        targets.drop("_left").join(cuts.select(F.col("_source").alias("_a"), "_until", "_left"), F.col("_source").eqNullSafe(F.col("_a")), "left")
+        .join(last.select(F.col("_source").alias("_b"), F.col("_until").alias("_short_until")), F.col("_source").eqNullSafe(F.col("_b")), "left")
+        .drop("_a", "_b"), "mix-plan")
+    more = F.expr("coalesce(_hash < _until or (size <= _left and _hash < _short_until), false)").cast("int")
     return (rows.join(plan, rows.source.eqNullSafe(plan["_source"]))
             .select(F.col("_id").alias(id_col), "source", "size", "source_size", "target",
-                    F.least(copies, F.lit(most_repeats)).cast("int").alias("copies"))
+                    F.least(F.col("copies") + more, F.lit(most_repeats)).cast("int").alias("copies"))
             .withColumn("taken", F.col("size") * F.col("copies")))
