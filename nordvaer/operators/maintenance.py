@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordvaer.sources.tables import partitioned_write
@@ -26,13 +26,18 @@ def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
 def fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-free checksum of every row, repeats included.
 
-    The checksum is the sum of a 64-bit hash of all columns, as a DECIMAL so
-    it cannot overflow; two tables with the same multiset of rows get the same
+    The checksum is the sum of a 64-bit hash of all columns and of which of
+    them are NULL (the hash alone skips NULLs), as a DECIMAL so it cannot overflow; two tables with the same multiset of rows get the same
     pair.  One aggregate with a map-side partial sum, one row to the driver.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("s")).first()
-    return int(row["n"]), int(row["s"])
+    row = df.agg(*fingerprint_columns(df)).first()
+    return int(row["n"]), int(row["s"] or 0)
+
+
+def fingerprint_columns(df: DataFrame) -> list[Column]:
+    """The aggregates ``n`` and ``s`` behind :func:`fingerprint`, for use by group as well."""
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    return [F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(20,0)")).alias("s")]
 
 
 def overwrite_table_partition(df: DataFrame, table: str, col: str, value) -> None:

@@ -9,6 +9,8 @@ failing the row or the batch.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,21 +39,37 @@ CURATED_PATHS = {
     "Weather_description": ("$.weather[0].description", "string"),
 }
 
-# Leaves stored as whole numbers in the raw layer; other numbers widen to DOUBLE.
+# Further number leaves the provider is known to send.  Any other leaf is stored as
+# text, so that a column has one type whatever a batch holds.
+RAW_NUMBER_LEAVES = {"main_feels_like", "main_temp_min", "main_temp_max", "main_sea_level",
+                     "main_grnd_level", "clouds_all", "rain_3h", "snow_1h", "snow_3h", "sys_type",
+                     "sys_id", "sys_sunrise", "sys_sunset", "id"}
+
+# Leaves stored as whole numbers in the raw layer.
 RAW_WHOLE_NUMBER_LEAVES = {"visibility": T.LongType(), "timezone": T.LongType(),
                            "cod": T.LongType(), "weather_id": T.LongType()}
 
 
 def parse_payload(body) -> Column:
-    """The body as a VARIANT, or NULL when it is not one JSON object.
+    """The body as a VARIANT, or NULL when it is not exactly one JSON object.
 
-    ``try_parse_json`` stops after the first complete value, so the trimmed
-    text must also start with ``{`` and end with ``}``.
+    The parser stops after the first complete value.  Inside two pairs of
+    brackets that value is the whole text, so anything beside the object makes
+    it invalid or gives a second element.
     """
     b = F.col(body) if isinstance(body, str) else body
-    t = F.trim(b)
-    looks_like_object = t.startswith("{") & t.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(b))
+    wrapped = F.try_parse_json(F.concat(F.lit("[["), b, F.lit("]]")))
+    one = (F.try_variant_get(wrapped, "$[0][0]", "map<string,variant>").isNotNull()
+           & F.try_variant_get(wrapped, "$[0][1]", "variant").isNull()
+           & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    return F.when(one, F.try_variant_get(wrapped, "$[0][0]", "variant"))
+
+
+def number_at(payload, path: str, dtype: str) -> Column:
+    """A member that is a JSON number; text, booleans and absent members give NULL."""
+    leaf = F.try_variant_get(payload, path, "variant")
+    is_number = F.schema_of_variant(leaf).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    return F.when(is_number, F.try_variant_get(payload, path, dtype))
 
 
 def with_triage(responses: DataFrame) -> DataFrame:
@@ -62,6 +80,8 @@ def with_triage(responses: DataFrame) -> DataFrame:
     (no body, or not one JSON object) and ``no_condition`` (no ``weather``
     array whose first element is an object).  Nothing else is checked.
     """
+    # A member given twice is valid JSON; the last one counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = parse_payload("body")
     status, error = F.col("status"), F.col("error")
     first_condition = F.try_variant_get(F.col("payload"), "$.weather[0]", "map<string,variant>")
@@ -90,21 +110,22 @@ def accepted_rows(triaged: DataFrame) -> DataFrame:
     return triaged.filter(F.col("accepted"))
 
 
-def curate(accepted: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
-    """The sixteen curated columns from parsed, accepted responses.
+def curate(accepted: DataFrame, zone: str = "Europe/Oslo", keep: tuple = ()) -> DataFrame:
+    """The ``keep`` columns and the sixteen curated ones from parsed, accepted responses.
 
     Local date and hour come from ``dt`` in ``zone`` with daylight saving;
     both autumn 02:00 hours give hour 2.  A missing ``dt`` gives NULL date
     and hour.  Values keep the provider's units.
     """
     v = F.col("payload")
-    cols = {c: F.try_variant_get(v, p, t).alias(c) for c, (p, t) in CURATED_PATHS.items()}
-    local = to_local_time(F.try_variant_get(v, "$.dt", "bigint"))
+    cols = {c: (F.try_variant_get(v, p, t) if t == "string" else number_at(v, p, t)).alias(c)
+            for c, (p, t) in CURATED_PATHS.items()}
+    local = to_local_time(number_at(v, "$.dt", "bigint"))
     cols["Date_LTC"] = local_date(local).alias("Date_LTC")
     cols["Hour_LTC"] = local_hour(local).cast("int").alias("Hour_LTC")
     cols["lat_provided"] = F.col("lat_provided").cast("double").alias("lat_provided")
     cols["lon_provided"] = F.col("lon_provided").cast("double").alias("lon_provided")
-    return accepted.select(*[cols[c] for c in CURATED_COLUMNS])
+    return accepted.select(*keep, *[cols[c] for c in CURATED_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
@@ -131,7 +152,7 @@ def discover_leaves(accepted: DataFrame) -> list[tuple[list[str], T.DataType]]:
             if isinstance(dtype.elementType, T.StructType):
                 for f in dtype.elementType.fields:
                     walk(f.dataType, ["weather", "[0]", f.name])
-        else:
+        elif not isinstance(dtype, T.NullType):
             leaves.append((path, dtype))
 
     walk(merged, [])
@@ -149,40 +170,44 @@ def _json_path(path: list[str]) -> str:
 
 
 def _raw_name(path: list[str]) -> str:
-    return "_".join(p for p in path if p != "[0]")
+    """The column of a leaf: its path in lower case.
+
+    Column names differ by more than case, so a path with capitals also gets a
+    mark made from its exact spelling, the same in every batch.
+    """
+    name = "_".join(p for p in path if p != "[0]")
+    return name if name == name.lower() else f"{name.lower()}_{zlib.crc32(name.encode()):08x}"
 
 
-def _raw_type(name: str, merged: T.DataType) -> T.DataType:
+def _raw_type(name: str) -> T.DataType:
     if name in RAW_DECLARED_TYPES:
         return RAW_DECLARED_TYPES[name]
     if name in RAW_WHOLE_NUMBER_LEAVES:
         return RAW_WHOLE_NUMBER_LEAVES[name]
-    if isinstance(merged, (T.LongType, T.IntegerType, T.DecimalType, T.DoubleType, T.FloatType)):
-        return T.DoubleType()
-    if isinstance(merged, T.BooleanType):
-        return T.BooleanType()
-    return T.StringType()
+    return T.DoubleType() if name in RAW_NUMBER_LEAVES else T.StringType()
 
 
 def flatten_payload(accepted: DataFrame, leaves: list[tuple[list[str], T.DataType]]) -> DataFrame:
     """Raw-layer rows: core leaves first, then discovered ones, then the request point.
 
     Only the first ``weather`` element is kept, as ``weather_<member>``.
-    Arrays other than ``weather`` are stored as JSON text.  Declared leaves
-    keep their declared type; other numbers widen to DOUBLE and conflicting
-    or textual leaves are STRING.  ``ingest_date`` is the UTC date of the poll.
+    Arrays other than ``weather`` are stored as JSON text.  Known leaves have
+    one declared type and all others are text, so batches always merge by name.
+    Of two paths that give one column name, the deeper one has it and the other
+    gets a mark made from its path.  ``ingest_date`` is the UTC date of the poll.
     """
     v = F.col("payload")
     by_name: dict[str, Column] = {}
-    for path, merged in leaves:
+    for path, merged in sorted(leaves, key=lambda leaf: (-len(leaf[0]), leaf[0])):
         name = _raw_name(path)
         if name in by_name or name in ("lat_provided", "lon_provided", "ingest_date"):
-            continue
+            name = f"{name}_{zlib.crc32('/'.join(path).encode()):08x}"
         if isinstance(merged, T.ArrayType):
             expr = F.to_json(F.try_variant_get(v, _json_path(path), "variant"))
         else:
-            target = _raw_type(name, merged)
-            expr = F.try_variant_get(v, _json_path(path), target.simpleString())
+            target = _raw_type(name).simpleString()
+            expr = (F.try_variant_get(v, _json_path(path), target) if target == "string"
+                    else number_at(v, _json_path(path), target))
         by_name[name] = expr.alias(name)
     for name in RAW_CORE_COLUMNS:
         if name not in by_name:
@@ -233,9 +258,7 @@ def curate_raw(raw: DataFrame, zone: str = "Europe/Oslo", keep: tuple = ()) -> D
 
 def observation_lag(accepted: DataFrame) -> DataFrame:
     """Accepted responses whose ``dt`` is a number, with ``lag_s`` = poll second - dt."""
-    dt_type = F.schema_of_variant(F.variant_get(F.col("payload"), "$.dt", "variant"))
-    is_number = dt_type.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-    dt = F.try_variant_get(F.col("payload"), "$.dt", "bigint")
-    return (accepted.filter(is_number & dt.isNotNull())
+    dt = number_at(F.col("payload"), "$.dt", "bigint")
+    return (accepted.filter(dt.isNotNull())
                     .withColumn("dt", dt)
                     .withColumn("lag_s", F.unix_seconds("polled_at") - F.col("dt")))

@@ -8,6 +8,7 @@ the raw layer, the curated table and the quarantine are all fed from it.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from nordvaer.sources.tables import (
     path_exists,
     read_curated_layer,
     read_responses,
+    read_station_csv,
     read_station_points,
 )
 
@@ -287,6 +289,33 @@ def curated_table(spark: SparkSession, path: str) -> DataFrame:
     return read_curated_layer(spark, path).select(*CURATED_COLUMNS)
 
 
+def provider_requests(spark: SparkSession, transport, concurrency: int = 8):
+    """How :func:`run_station_list` asks the real provider: one request per planned row."""
+    return lambda plan, path: provider_fetch(spark, plan, transport, path, concurrency)
+
+
+def run_station_list(spark: SparkSession, station_csv: str, ask, out_dir: str, run_date=DEFAULT_RUN_DATE,
+                     start=CAMPAIGN_START, max_days: int = CAMPAIGN_DAYS,
+                     base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """One hourly run, from the station list file to the raw layer and the curated table.
+
+    ``ask(plan, path)`` sends the planned requests once, stores the responses at
+    ``path`` and returns them.  A closed campaign plans, sends and stores
+    nothing.  Accepted answers are appended to both layers, the others go to
+    the quarantine.  Returns one row per request: ``point_id``, ``polled_at``,
+    ``accepted``, ``reason`` and the curated columns, of which a rejected
+    request has only its coordinates.
+    """
+    run = f"{out_dir}/runs/{uuid.uuid4().hex}"
+    plan = request_plan(read_station_csv(spark, station_csv), run_date, start, max_days, base_url)
+    staged = stage_triaged(spark, ask(plan, f"{run}/responses"), f"{run}/staged")
+    write_raw(staged, f"{out_dir}/raw")
+    write_curated(staged, f"{out_dir}/observations")
+    P.quarantine_rows(staged).write.mode("append").parquet(f"{out_dir}/quarantine")
+    answered = staged.withColumn("payload", F.when(F.col("accepted"), F.col("payload")))
+    return P.curate(answered, keep=("point_id", "polled_at", "accepted", "reason"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 

@@ -17,12 +17,14 @@ from nordvaer.operators.hourly import hourly_means
 from nordvaer.operators.maintenance import (
     distinct_values,
     fingerprint,
+    fingerprint_columns,
     overwrite_partitions,
     overwrite_table_partition,
 )
 from nordvaer.schemas import CURATED_COLUMNS, CURATED_SCHEMA, HOURLY_COLUMNS, HOURLY_SCHEMA
 from nordvaer.session import run_database, run_dir
-from nordvaer.sources.tables import path_exists, read_observations, table_path
+from nordvaer.sources.tables import path_exists, read_curated_layer, read_observations, table_path
+from nordvaer.streaming.batches import upsert_touched_dates
 
 # Default days of the weekly snapshot and of the raw archive run.
 SNAPSHOT_AS_OF = "2025-06-29"
@@ -113,10 +115,19 @@ def archive_raw_day(spark: SparkSession, raw_table: str, archive_table: str, as_
 # ---------------------------------------------------------------------------
 # Rebuild the curated rows from the raw layer, one ingest day at a time.
 
-def _done_days(spark: SparkSession, progress_path: str) -> set:
-    if not path_exists(spark, progress_path):
-        return set()
-    return {r[0] for r in spark.read.schema("ingest_date date").parquet(progress_path).collect()}
+PROGRESS_SCHEMA = "ingest_date date, n long, s decimal(38,0), finished timestamp"
+
+
+def _open_days(spark: SparkSession, raw: DataFrame, progress_path: str) -> list[tuple]:
+    """(day, rows, checksum) of each ingest day that has changed since it was last rebuilt."""
+    now = {r["ingest_date"]: (r["n"], r["s"]) for r in
+           raw.filter("ingest_date is not null").groupBy("ingest_date").agg(*fingerprint_columns(raw)).collect()}
+    done = {}
+    if path_exists(spark, progress_path):
+        recorded = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+        last = recorded.groupBy("ingest_date").agg(F.max_by(F.struct("n", "s"), "finished").alias("at"))
+        done = {r["ingest_date"]: tuple(r["at"]) for r in last.collect()}
+    return [(d, *now[d]) for d in sorted(now) if done.get(d) != now[d]]
 
 
 def recurate_from_raw(spark: SparkSession, raw: DataFrame, out_dir: str,
@@ -128,25 +139,24 @@ def recurate_from_raw(spark: SparkSession, raw: DataFrame, out_dir: str,
     from, so each day is replaced as a whole by dynamic partition overwrite:
     rebuilding a day twice leaves one copy.  Days are rebuilt in groups of
     ``days_per_job``; after each group its days are recorded in
-    ``out_dir/_progress``, so a run stopped part-way and started again redoes
-    only the days not recorded.  ``days`` forces a rebuild of those days even
-    if they were done before.  Returns the sixteen curated columns of every
-    rebuilt row.
+    ``out_dir/_progress`` with their row count and checksum.  A run started
+    again redoes only the days not recorded and those whose rows have changed
+    since.  ``days`` rebuilds those days in any case.  Returns the sixteen
+    curated columns of every rebuilt row.
     """
     rows_path, progress_path = f"{out_dir}/rows", f"{out_dir}/_progress"
-    all_days = distinct_values(raw, "ingest_date")
     if days is None:
-        done = _done_days(spark, progress_path)
-        todo = [d for d in all_days if d not in done]
+        todo = _open_days(spark, raw, progress_path)
     else:
-        wanted = {_date(d) for d in days}
-        todo = [d for d in all_days if d in wanted]
+        wanted = raw.filter(F.col("ingest_date").isin([_date(d) for d in days]))
+        todo = _open_days(spark, wanted, f"{out_dir}/_none")
     for i in range(0, len(todo), days_per_job):
         group = todo[i:i + days_per_job]
-        part = raw.filter(F.col("ingest_date").isin(group))
+        part = raw.filter(F.col("ingest_date").isin([d for d, _, _ in group]))
         curated = P.curate_raw(part, keep=("ingest_date",))
         overwrite_partitions(curated, rows_path, "ingest_date")
-        spark.createDataFrame([(d,) for d in group], "ingest_date date") \
+        finished = _dt.datetime.now(_dt.timezone.utc)
+        spark.createDataFrame([(*day, finished) for day in group], PROGRESS_SCHEMA) \
              .coalesce(1).write.mode("append").parquet(progress_path)
     if not path_exists(spark, rows_path):
         return spark.createDataFrame([], CURATED_SCHEMA)
@@ -190,3 +200,26 @@ def merge_hourly_batch(spark: SparkSession, hourly_path: str, observations: Data
         fresh = hourly_means(observations.filter(F.col("Date_LTC").isin(touched)))
         write_hourly_table(fresh, hourly_path)
     return read_hourly_table(spark, hourly_path)
+
+
+def deliver_hourly_batch(spark: SparkSession, store_path: str, hourly_path: str, batch: DataFrame,
+                         batch_id: int) -> None:
+    """Add a numbered batch to the observation store and rebuild the hourly dates it touches.
+
+    The batch is stored under its number, so delivering it again replaces its
+    rows instead of adding them.  A date is touched by a row that has an hour.
+    ``last_merge`` in the hourly table is the number of the batch that last
+    rewrote the date.
+    """
+    upsert_touched_dates(
+        batch, batch_id, store_path, hourly_path,
+        lambda rows: hourly_means(rows).select(*HOURLY_COLUMNS, F.lit(batch_id).cast("int").alias("last_merge")),
+        lambda path: read_curated_layer(spark, path), touching=F.col("Hour_LTC").isNotNull())
+
+
+def read_merged_hours(spark: SparkSession, hourly_path: str) -> DataFrame:
+    """The hourly table with ``last_merge``; empty before the first batch."""
+    schema = T.StructType([*HOURLY_SCHEMA.fields, T.StructField("last_merge", T.IntegerType())])
+    if not path_exists(spark, hourly_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(hourly_path).select(*schema.fieldNames())

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -58,7 +59,7 @@ def _sender(transport: Transport):
         for pdf in batches:
             sent_at, status, body, error = [], [], [], []
             for url in pdf["url"]:
-                sent_at.append(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+                sent_at.append(_dt.datetime.now(_dt.timezone.utc))
                 try:
                     s, b, e = transport(url)
                 except Exception as exc:  # a broken transport still gives one row per request
@@ -68,7 +69,7 @@ def _sender(transport: Transport):
                 error.append(e)
             yield pd.DataFrame({
                 "point_id": pdf["point_id"], "lat_provided": pdf["lat_provided"],
-                "lon_provided": pdf["lon_provided"], "polled_at": pd.to_datetime(sent_at),
+                "lon_provided": pdf["lon_provided"], "polled_at": pd.to_datetime(sent_at, utc=True),
                 "status": pd.array(status, dtype="Int32"), "body": body, "error": error,
             })
     return run
@@ -79,12 +80,13 @@ def fetch_observations(spark: SparkSession, plan: DataFrame, transport: Transpor
     """Send every request of ``plan`` and store one response row each at ``out_path``.
 
     ``plan`` has ``point_id``, ``lat_provided``, ``lon_provided`` and ``url``.
-    ``out_path`` must not exist yet.  Response ids are unique within the
-    stored batch.  Returns the stored
+    ``out_path`` must not exist yet.  Response ids are hashes of the run and
+    the row, so stored runs do not share them.  Returns the stored
     responses read back, with the columns of the response table.
     """
     sent = plan.select("point_id", "lat_provided", "lon_provided", "url") \
                .repartition(concurrency).mapInPandas(_sender(transport), SENT_SCHEMA)
-    sent.withColumn("response_id", F.monotonically_increasing_id()) \
+    run = uuid.uuid4().hex
+    sent.withColumn("response_id", F.xxhash64(F.lit(run), F.monotonically_increasing_id())) \
         .select(*RESPONSES_SCHEMA.fieldNames()).write.parquet(out_path)
     return spark.read.schema(RESPONSES_SCHEMA).parquet(out_path)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,17 +47,18 @@ def drop_batch_col(df: DataFrame) -> DataFrame:
 
 def upsert_touched_dates(batch: DataFrame, batch_id: int, store_path: str, table_path: str,
                          compute: Callable[[DataFrame], DataFrame],
-                         read_store: Callable[[str], DataFrame]) -> None:
+                         read_store: Callable[[str], DataFrame], touching: Column | None = None) -> None:
     """Add a batch to the row store, then rebuild and replace every local date it touches.
 
     ``compute`` maps the store's rows of some dates to the table's rows of the
     same dates.  Only the touched dates are read back (a partition filter on
-    ``Date_LTC``) and only their table partitions are replaced.
+    ``Date_LTC``) and only their table partitions are replaced.  With
+    ``touching``, only batch rows for which it holds touch their date.
     """
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_batch(batch, batch_id, store_path, "Date_LTC")
-        touched = distinct_values(batch, "Date_LTC")
+        touched = distinct_values(batch if touching is None else batch.filter(touching), "Date_LTC")
     finally:
         batch.unpersist()
     if touched:

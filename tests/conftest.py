@@ -9,11 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["observations", "poll_responses", "raw_readings", "station_points"]
+from helpers import duck_over
+
 
 
 @pytest.fixture(scope="session")
@@ -55,11 +55,7 @@ def tables_dir():
 
 @pytest.fixture(scope="session")
 def duck(tables_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return con
+    return duck_over(tables_dir)
 
 
 @pytest.fixture(scope="session")
@@ -69,12 +65,3 @@ def odd_dir():
     if not root or not os.path.isdir(os.path.join(root, "odd")):
         pytest.skip("no odd tables under TEST_DATA_DIR")
     return os.path.join(root, "odd")
-
-
-def duck_over(path: str):
-    """A DuckDB connection with every test table of ``path`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
-    return con

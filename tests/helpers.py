@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
+
+TABLES = ["observations", "poll_responses", "raw_readings", "station_points"]
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -38,3 +42,12 @@ def assert_same_rows(spark_rows, ref_rows):
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for x, y in zip(a, b):
         assert _close(x, y), f"{x} != {y}"
+
+
+def duck_over(path: str):
+    """A DuckDB connection with every test table of ``path`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
+    return con

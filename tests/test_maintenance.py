@@ -104,11 +104,11 @@ def test_recurate_is_idempotent_and_resumes(spark, scratch_dir):
 def test_recurate_after_a_stop_redoes_only_unfinished_days(spark, scratch_dir):
     raw = _raw(spark)
     M.recurate_from_raw(spark, raw.filter(F.col("ingest_date") == dt.date(2025, 6, 29)), scratch_dir)
-    done = M._done_days(spark, f"{scratch_dir}/_progress")
-    assert done == {dt.date(2025, 6, 29)}
+    progress = f"{scratch_dir}/_progress"
+    assert [d for d, _, _ in M._open_days(spark, raw, progress)] == [dt.date(2025, 6, 30)]
     out = M.recurate_from_raw(spark, raw, scratch_dir)
     assert out.count() == 4
-    assert M._done_days(spark, f"{scratch_dir}/_progress") == {dt.date(2025, 6, 29), dt.date(2025, 6, 30)}
+    assert M._open_days(spark, raw, progress) == []
 
 
 def test_hourly_merge_replaces_only_touched_dates(spark, tables_dir, scratch_dir):

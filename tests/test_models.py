@@ -14,7 +14,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_over
+from helpers import duck_over
 from helpers import assert_same_rows
 from nordvaer.operators import models as MO
 from nordvaer.operators.correlation import pairwise_correlation

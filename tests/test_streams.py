@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_over
+from helpers import duck_over
 from helpers import assert_same_rows
 from nordvaer.operators.climate import daily_station_summary
 from nordvaer.operators.hourly import hourly_means
