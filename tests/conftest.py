@@ -22,6 +22,9 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("nordvaer-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               # Small tables with many date partitions: write them in parallel, list them on the driver.
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "5000")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "America/New_York")
