@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 
 from nordvaer.functions.geo import haversine_km
 from nordvaer.functions.timeutil import hour_index
+from nordvaer.session import run_dir
 
 # Stations per block: one group holds at most two blocks' stations.
 STATIONS_PER_BLOCK = 400
-# A series whose variance over the common hours is below this share of its
-# mean square (around the station mean) is treated as constant.
-CONSTANT_TOLERANCE = 1e-9
+# Where the variance over the common hours is below this share of the mean
+# square around the station mean, rounding could hide it in the sums.
+LEAST_CLEAR_VARIANCE = 1e-6
 
 PARTIAL_SCHEMA = ("name_a string, name_b string, n long, sx double, sy double, "
                   "sxx double, syy double, sxy double")
@@ -84,14 +85,17 @@ def pairwise_correlation(series: DataFrame, value: str, min_common: int = 48,
                          stations_per_block: int = STATIONS_PER_BLOCK) -> DataFrame:
     """Correlation of ``value`` between every two names over their common hours.
 
-    ``series`` has one row per (name, Date_LTC, Hour_LTC).  Rows with a NULL
-    name or value are ignored.  Returns ``name_a < name_b``, ``common_hours``
-    (at least ``min_common``) and ``r``, NULL when either series is constant
-    over the common hours.
+    ``series`` has one row per (name, Date_LTC, Hour_LTC) and is read more than
+    once, so pass a stored table.  Rows with a NULL name or value are ignored.
+    Returns ``name_a < name_b``, ``common_hours`` (at least ``min_common``) and
+    ``r``, NULL when either series is constant over the common hours.
+
+    The few pairs whose sums cannot tell a constant series from one that
+    hardly varies are settled on their own common hours.
     """
     rows = series.filter(F.col("name").isNotNull() & F.col(value).isNotNull()) \
                  .select("name", "Date_LTC", "Hour_LTC", F.col(value).alias("v"))
-    centres = rows.groupBy("name").agg(F.avg("v").alias("centre"))
+    centres = rows.groupBy("name").agg(F.avg("v").alias("centre"), (F.min("v") == F.max("v")).alias("constant"))
     stations = centres.count()
     blocks = max(1, math.ceil(stations / stations_per_block))
     block = F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int")
@@ -109,14 +113,33 @@ def pairwise_correlation(series: DataFrame, value: str, min_common: int = 48,
     totals = (partial.groupBy("name_a", "name_b")
                      .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
                      .filter(F.col("n") >= min_common))
+    path = run_dir(series.sparkSession, "pair-sums")
+    totals.write.parquet(path)
+    totals = series.sparkSession.read.parquet(path)
     n = F.col("n").cast("double")
     var_a = F.col("sxx") / n - F.pow(F.col("sx") / n, 2)
     var_b = F.col("syy") / n - F.pow(F.col("sy") / n, 2)
     cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
-    constant = ((var_a <= F.lit(CONSTANT_TOLERANCE) * (F.col("sxx") / n))
-                | (var_b <= F.lit(CONSTANT_TOLERANCE) * (F.col("syy") / n)))
-    r = F.when(~constant, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
-    return totals.select("name_a", "name_b", F.col("n").alias("common_hours"), r.alias("r"))
+    unclear = ((var_a <= F.lit(LEAST_CLEAR_VARIANCE) * (F.col("sxx") / n))
+               | (var_b <= F.lit(LEAST_CLEAR_VARIANCE) * (F.col("syy") / n)))
+    settled = _direct_correlation(totals.filter(unclear).select("name_a", "name_b"), rows,
+                                  centres.filter("constant").select("name"))
+    r = F.when(unclear, F.col("direct_r")).otherwise(cov / F.sqrt(var_a * var_b))
+    return (totals.join(settled, ["name_a", "name_b"], "left")
+                  .select("name_a", "name_b", F.col("n").alias("common_hours"),
+                          F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r")))
+
+
+def _direct_correlation(pairs: DataFrame, rows: DataFrame, constant_names: DataFrame) -> DataFrame:
+    """``direct_r`` of the given pairs from their paired hours; no row where a whole series is constant."""
+    for side in ("name_a", "name_b"):
+        pairs = pairs.join(constant_names.withColumnRenamed("name", side), side, "left_anti")
+    a = rows.select(F.col("name").alias("name_a"), "Date_LTC", "Hour_LTC", F.col("v").alias("a"))
+    b = rows.select(F.col("name").alias("name_b"), "Date_LTC", "Hour_LTC", F.col("v").alias("b"))
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (pairs.join(a, "name_a").join(b, ["name_b", "Date_LTC", "Hour_LTC"])
+                 .groupBy("name_a", "name_b").agg(F.when(varies, r).alias("direct_r")))
 
 
 def correlation_by_distance(pairs: DataFrame, locations: DataFrame, bin_km: float = 25.0) -> DataFrame:
