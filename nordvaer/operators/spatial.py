@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nordvaer.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector, valid_coordinates
+from nordvaer.operators.components import component_labels
 from nordvaer.session import ensure_checkpoint_dir
 
-# Smallest cell edge of the neighbour search, as a chord of the unit sphere (~2 km).
+# First cell edge of the neighbour search where points are sparse, as a chord of the unit sphere (~2 km).
 BASE_CELL = 2.0 / EARTH_RADIUS_KM
+# Locations that the fullest cell may hold at the start of the search.
+FULL_CELL = 64
 # Factor by which the cell edge grows for the points still unresolved.
 CELL_GROWTH = 4.0
 # Offsets of the 27 cells around and including a point's own cell.
@@ -138,6 +141,16 @@ def _candidate_pairs(left: DataFrame, right: DataFrame, size: float) -> DataFram
                  .withColumn("_chord", chord))
 
 
+def starting_cell(locs: DataFrame, size: float = BASE_CELL) -> float:
+    """``size``, made smaller until no cell holds more than ``FULL_CELL`` locations."""
+    while size > 1e-9:  # about 6 mm
+        fullest = _with_cells(locs, size).groupBy("_cx", "_cy", "_cz").count().agg(F.max("count")).first()[0]
+        if (fullest or 0) <= FULL_CELL:
+            break
+        size /= CELL_GROWTH
+    return size
+
+
 def nearest_locations(locs: DataFrame, base_cell: float = BASE_CELL) -> DataFrame:
     """For each location, the nearest other location (exact), ties to the smaller id.
 
@@ -146,14 +159,16 @@ def nearest_locations(locs: DataFrame, base_cell: float = BASE_CELL) -> DataFram
     ``s`` is therefore resolved exactly (ties included); the others move on to
     a cell ``CELL_GROWTH`` times as large.  The loop ends when every point is resolved or the
     cell spans the whole sphere (chord 2), where every point is a candidate of
-    every other.
+    every other.  The first cells follow the densest place, and what is left
+    for larger cells lies far apart, so the pairs grow with the points and not
+    with their square.
     """
     ensure_checkpoint_dir(locs.sparkSession)
     loc_cols = ["loc_id", "lat", "lon", "_x", "_y", "_z"]
     all_locs = locs.select(*loc_cols).checkpoint()
     pending = all_locs
     resolved: DataFrame | None = None
-    size = base_cell
+    size = starting_cell(all_locs, base_cell)
     while True:
         final = size >= 2.0
         pairs = _candidate_pairs(pending, all_locs, size)
@@ -196,38 +211,36 @@ def nearest_points(points: DataFrame, base_cell: float = BASE_CELL) -> DataFrame
 
 
 def linked_locations(locs: DataFrame, threshold_km: float) -> DataFrame:
-    """Edges between distinct locations within ``threshold_km`` (both directions)."""
-    size = 2.0 * math.sin(min(math.pi, threshold_km / EARTH_RADIUS_KM) / 2.0)
-    pairs = _candidate_pairs(locs, locs, max(size, 1e-12))
-    return (pairs.filter(haversine_km("lat", "lon", "nb_lat", "nb_lon") <= threshold_km)
-                 .select(F.col("loc_id").alias("src"), F.col("nb_id").alias("dst")))
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest vertex id of each vertex's component, by min-label propagation.
-
-    ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` in both
-    directions.  Each round, a vertex takes the smallest label among itself
-    and its neighbours; the labels are checkpointed every round so lineage
-    stays one round deep, and the loop stops when no label changes.  Labels
-    only ever decrease, so the loop ends after at most the longest shortest
-    path of a component.
+    """Edges that join all locations chained by links of at most ``threshold_km``.
+
+    Cells are so small that their members are all linked: each member gets one
+    edge, to the cell's smallest id.  Two cells get one edge if any of their
+    members are linked; members are compared only where the two smallest ids
+    do not settle it.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    changed = True
-    while changed:
-        offers = (edges.join(labels, edges.src == labels.id)
-                       .select(F.col("dst").alias("id"), F.col("label").alias("offer")))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "id", "left")
-                     .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                             (F.col("offer") < F.col("label")).alias("_changed"))
-                     .checkpoint())
-        changed = not new.filter(F.col("_changed")).isEmpty()
-        labels = new.select("id", "label")
-    return labels
+    chord = 2.0 * math.sin(min(math.pi, threshold_km / EARTH_RADIUS_KM) / 2.0)
+    size = max(chord / math.sqrt(3.0) * (1.0 - 1e-9), 1e-12)
+    place = ["_cx", "_cy", "_cz"]
+    ensure_checkpoint_dir(locs.sparkSession)
+    members = _with_cells(locs, size).select("loc_id", "lat", "lon", F.struct(*place).alias("cell")).checkpoint()
+    cells = members.groupBy("cell").agg(F.min(F.struct("loc_id", "lat", "lon")).alias("head")).checkpoint()
+
+    # Linked members are at most two cells apart; each pair of cells is met from one side.
+    steps = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3) if (a, b, c) > (0, 0, 0)]
+    offsets = F.array(*[F.struct(*[F.lit(v).alias(k) for v, k in zip(step, "abc")]) for step in steps])
+    beside = F.struct(*[(F.col(f"cell.{c}") + F.col(f"_o.{o}")).alias(c) for c, o in zip(place, "abc")])
+    met = (cells.select("cell", "head", F.explode(offsets).alias("_o"))
+                .select(F.col("cell").alias("cell_a"), F.col("head").alias("a"), beside.alias("cell_b"))
+                .join(cells.select(F.col("cell").alias("cell_b"), F.col("head").alias("b")), "cell_b"))
+    near = haversine_km("a.lat", "a.lon", "b.lat", "b.lon") <= threshold_km
+    heads = [F.col("a.loc_id").alias("src"), F.col("b.loc_id").alias("dst")]
+    left = members.select(F.col("cell").alias("cell_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
+    right = members.select(F.col("cell").alias("cell_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
+    by_members = (met.filter(~near).select("cell_a", "cell_b", *heads).join(left, "cell_a").join(right, "cell_b")
+                     .filter(haversine_km("lat_a", "lon_a", "lat_b", "lon_b") <= threshold_km)
+                     .select("src", "dst").distinct())
+    stars = members.join(cells, "cell").select(F.col("loc_id").alias("src"), F.col("head.loc_id").alias("dst"))
+    return met.filter(near).select(*heads).unionByName(by_members).unionByName(stars)
 
 
 def merge_nearby(points: DataFrame, threshold_km: float = 1.0) -> DataFrame:
@@ -237,8 +250,9 @@ def merge_nearby(points: DataFrame, threshold_km: float = 1.0) -> DataFrame:
     named by its smallest ``point_id``; ``members`` counts its points.
     """
     locs = distinct_locations(points)
-    edges = linked_locations(locs, threshold_km)
-    comp = connected_components(locs.select(F.col("loc_id").alias("id")), edges)
+    linked = component_labels(linked_locations(locs, threshold_km))
+    comp = (locs.select(F.col("loc_id").alias("id")).join(linked, "id", "left")
+                .select("id", F.coalesce("label", "id").alias("label")))
     sizes = (locs.join(comp, locs.loc_id == comp.id)
                  .groupBy("label").agg(F.sum("_members").alias("members")))
     members = valid_points(points).select("point_id", "lat", "lon")
