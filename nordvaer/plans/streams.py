@@ -158,7 +158,7 @@ def run_date_upsert_stream(spark: SparkSession, observations_dir: str, out_dir:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_touched_dates(curated_projection(batch), batch_id, store, table_path, compute,
-                             lambda p: read_curated_layer(spark, p))
+                             lambda path, dates: read_curated_layer(spark, path, dates))
 
     stream = file_stream(spark, observations_dir, CURATED_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(each_batch)

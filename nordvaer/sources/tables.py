@@ -52,12 +52,16 @@ def read_raw_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_readings")
 
 
-def read_curated_layer(spark: SparkSession, path: str) -> DataFrame:
+def read_curated_layer(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
     """A curated layer written by the ingest jobs (partitioned by ``Date_LTC``).
 
     The explicit schema keeps the partition column's type and lets an empty or
-    missing folder read as an empty, typed table.
+    missing folder read as an empty, typed table.  With ``dates``, which must
+    all be in the layer, only their folders are listed and read.
     """
+    if dates:
+        folders = [f"{path}/Date_LTC={date}" for date in dates]
+        return spark.read.schema(CURATED_SCHEMA).option("basePath", path).parquet(*folders).select(*CURATED_COLUMNS)
     return _read_or_empty(spark, path, CURATED_SCHEMA).select(*CURATED_COLUMNS)
 
 

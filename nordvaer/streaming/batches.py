@@ -47,12 +47,13 @@ def drop_batch_col(df: DataFrame) -> DataFrame:
 
 def upsert_touched_dates(batch: DataFrame, batch_id: int, store_path: str, table_path: str,
                          compute: Callable[[DataFrame], DataFrame],
-                         read_store: Callable[[str], DataFrame], touching: Column | None = None) -> None:
+                         read_store: Callable[[str, list], DataFrame], touching: Column | None = None) -> None:
     """Add a batch to the row store, then rebuild and replace every local date it touches.
 
     ``compute`` maps the store's rows of some dates to the table's rows of the
-    same dates.  Only the touched dates are read back (a partition filter on
-    ``Date_LTC``) and only their table partitions are replaced.  With
+    same dates.  ``read_store`` takes the store's path and the touched dates:
+    only their folders are listed and read back, however long the history is,
+    and only their table partitions are replaced.  With
     ``touching``, only batch rows for which it holds touch their date.
     """
     batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,8 +63,7 @@ def upsert_touched_dates(batch: DataFrame, batch_id: int, store_path: str, table
     finally:
         batch.unpersist()
     if touched:
-        rows = read_store(store_path).filter(F.col("Date_LTC").isin(touched))
-        overwrite_partitions(compute(rows), table_path, "Date_LTC")
+        overwrite_partitions(compute(read_store(store_path, touched)), table_path, "Date_LTC")
 
 
 def start_every(writer, checkpoint: str, processing_time: str) -> StreamingQuery:
