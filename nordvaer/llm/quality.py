@@ -4,6 +4,10 @@ Two zstandard dictionaries are built, one from good and one from bad labelled
 text. Text of either kind compresses better with its own dictionary, so the
 difference of the compressed sizes, divided by the length, tells the kinds
 apart. Logistic regression turns it into a probability.
+
+Texts are compressed in independent pieces. In one go, a long text would soon
+be compressed with its own earlier words instead of the dictionary, and only its
+beginning would count.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from nordvaer.llm.labelled import held_out, sample, training_labels, with_text, within_bytes
 
 PIECE_BYTES = 2048
+SCORED_BYTES = 4096
 LEVEL = 3
 
 
@@ -38,6 +43,12 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+    """Bytes of all pieces of a text, each compressed with nothing but the dictionary before it."""
+    whole = memoryview(data)
+    return sum(len(compressor.compress(whole[i : i + SCORED_BYTES])) for i in range(0, max(1, len(data)), SCORED_BYTES))
+
+
 def _features(sizes: np.ndarray) -> np.ndarray:
     """From (good size, bad size, length): the normalised difference and how repetitive the text is."""
     good, bad, length = sizes.T.astype(float)
@@ -76,7 +87,7 @@ class QualityModel:
                 rows = []
                 for text in batch.column(len(columns)):
                     data = (text.as_py() or "").encode()
-                    rows.append((len(good.compress(data)), len(bad.compress(data)), len(data)))
+                    rows.append((_compressed_size(good, data), _compressed_size(bad, data), len(data)))
                 sizes = np.array(rows, np.int64).reshape(-1, 3)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], *(pa.array(x) for x in sizes.T)], names=[*columns, "good", "bad", "length"])

@@ -47,6 +47,17 @@ def test_held_out_accuracy(tables, fit, score, column, threshold):
     assert _accuracy(scored, labels, column, threshold) > 0.95
 
 
+def test_long_texts_are_judged_as_a_whole(spark, tables):
+    docs, labels = tables
+    known = docs.join(labels.filter("doc_id > 7"), "doc_id").filter(held_out("doc_id")).orderBy("doc_id").collect()
+    # Made up: held-out texts of one kind joined into long ones, and bad texts behind one good text.
+    joined = {kind: " ".join(r.text for r in known if r.quality == kind) for kind in (0, 1)}
+    long = [(kind, (joined[kind] * 20)[:size]) for kind in (0, 1) for size in (20_000, 200_000)]
+    long.append((0, joined[1][:2000] + joined[0] * 5))
+    scored = score_quality(spark.createDataFrame(long, "doc_id long, text string"), fit_quality(docs, labels)).collect()
+    assert all(r.score > 0.7 if r.doc_id else r.score < 0.3 for r in scored), scored
+
+
 @pytest.mark.parametrize("fit, score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_without_labels_or_rows(tables, fit, score):
     docs, labels = tables
