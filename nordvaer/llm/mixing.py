@@ -85,7 +85,8 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weigh=cyclic_weights, share: float = 1.5, most_repeats: int = 2,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """How often each document is taken so that sources reach their target words.
 
     ``weigh`` adds a positive ``weight`` to one row per source (``source``,
@@ -93,10 +94,12 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, share: float = 1.5, most_
     words, ``source_size``, ``target``, ``copies`` (0 to ``most_repeats``) and
     ``taken`` words. A null source is a source of its own, a null or empty text
     has size 0, an empty table gives no rows, and rows repeated with id and text
-    are taken or left together. Reruns give the same mix.
+    are taken or left together. Reruns give the same mix. ``carried`` names columns
+    of ``docs`` to return as well; they do not influence the mix.
     """
+    also = [f"_carried_{i}" for i in range(len(carried))]
     rows = _stored(
-        docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"),
+        docs.select(*(F.col(c).alias(a) for c, a in zip(carried, also)), F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"),
                     count_words(F.col(text_col)).alias("size"),
                     F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - HASH_BITS).alias("_hash")),
         "document-sizes")
@@ -117,5 +120,6 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, share: float = 1.5, most_
     more = F.expr("coalesce(_hash < _until or (size <= _left and _hash < _short_until), false)").cast("int")
     return (rows.join(plan, rows.source.eqNullSafe(plan["_source"]))
             .select(F.col("_id").alias(id_col), "source", "size", "source_size", "target",
-                    F.least(F.col("copies") + more, F.lit(most_repeats)).cast("int").alias("copies"))
+                    F.least(F.col("copies") + more, F.lit(most_repeats)).cast("int").alias("copies"),
+                    *(F.col(a).alias(c) for c, a in zip(carried, also)))
             .withColumn("taken", F.col("size") * F.col("copies")))
