@@ -63,7 +63,7 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
 
     ``budgets`` has ``_source`` and ``_left``. Each step splits only the bucket
     in which the budget runs out. The document at the edge is taken too if that
-    comes nearer to the budget.
+    comes nearer to the budget. A source whose documents all fit has no row.
     """
     open_, width = budgets.select("_source", "_left", F.lit(0).cast("long").alias("_until")), HASH_BITS
     while width > 0:
@@ -117,7 +117,8 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, share: float = 1.5, most_
         targets.drop("_left").join(cuts.select(F.col("_source").alias("_a"), "_until", "_left"), F.col("_source").eqNullSafe(F.col("_a")), "left")
         .join(last.select(F.col("_source").alias("_b"), F.col("_until").alias("_short_until")), F.col("_source").eqNullSafe(F.col("_b")), "left")
         .drop("_a", "_b"), "mix-plan")
-    more = F.expr("coalesce(_hash < _until or (size <= _left and _hash < _short_until), false)").cast("int")
+    # Without a threshold among the shorter ones, all of them fit.
+    more = F.expr("coalesce(_hash < _until or (size <= _left and _hash < coalesce(_short_until, _hash + 1)), false)").cast("int")
     return (rows.join(plan, rows.source.eqNullSafe(plan["_source"]))
             .select(F.col("_id").alias(id_col), "source", "size", "source_size", "target",
                     F.least(F.col("copies") + more, F.lit(most_repeats)).cast("int").alias("copies"),
