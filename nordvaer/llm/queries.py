@@ -5,17 +5,20 @@ Each query takes the session and the folder of tables and returns one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordvaer.llm.chat import rotate_perspectives
 from nordvaer.llm.decontaminate import find_contamination, is_contaminated
 from nordvaer.llm.exact_dedup import exact_duplicates
 from nordvaer.llm.labelled import held_out
+from nordvaer.llm.license_scan import scan_licenses
 from nordvaer.llm.line_dedup import remove_boilerplate
 from nordvaer.llm.mixing import mix_sources
 from nordvaer.llm.near_dedup import near_duplicates
+from nordvaer.llm.periodic_runs import collapse_runs
 from nordvaer.llm.quality import fit_quality, score_quality
+from nordvaer.llm.ranked_search import rank_documents
 from nordvaer.llm.substring_dedup import remove_repeated_passages
 from nordvaer.llm.toxicity import fit_toxicity, score_toxicity
 from nordvaer.llm.url_rules import judge_urls
@@ -90,3 +93,35 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         is_contaminated().alias("contaminated"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (collapse_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item by their common words."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and those whose notice it holds."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents"))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.share", "notices.share")), F.lit(0.0)).alias("score"))
