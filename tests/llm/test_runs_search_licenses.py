@@ -105,7 +105,7 @@ def test_licences_are_named_and_granted(spark):
     notice = ("Permission is hereby granted, free of charge,\n to any person obtaining a copy of this software and associated "
               "documentation files (the 'Software'), to deal in the Software with no restriction, including without limitation "
               "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-              "and to permit persons to whom the Software is furnished to do so")
+              "and to allow persons to whom the Software is furnished to do so")
     rows = [(1, None), (2, ""), (3, "The MIT License. cc-by, MIT  license and the GNU General Public License"), (4, "mit licenses gnu general public"),
             (5, "Own words first. " * 40 + notice), (6, notice.replace("free of charge", "for a fee")),
             (7, "licensed under the Apache License, Version 2.0."), (8, "licensed under the Apache License, Version 1.1"),
