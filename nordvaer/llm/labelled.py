@@ -33,6 +33,10 @@ def with_text(docs: DataFrame, sampled: DataFrame, id_col: str, text_col: str) -
 
 
 def within_bytes(texts: DataFrame, most_bytes: int) -> DataFrame:
-    """The first texts of a bounded sample, in hash order, that fit ``most_bytes`` together."""
+    """The first texts of a bounded sample, in hash order, that fit ``most_bytes`` together.
+
+    A text of more than a sixteenth of that is passed over, so that a few very long ones do not crowd out the others.
+    """
+    texts = texts.filter(F.octet_length("text") <= most_bytes // 16)
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     return texts.withColumn("_bytes", so_far).filter(F.col("_bytes") <= most_bytes).drop("_bytes")

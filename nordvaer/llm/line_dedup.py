@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nordvaer.session import run_dir
 
 SKETCH_BITS = 8  # log2 of a sketch's registers
+BLANKS = " \t\r\x0b\x0c"
 
 
 def _line_key(line: Column) -> Column:
@@ -63,9 +64,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, id_col: str = "doc_i
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(site_col).cast("string").alias("site"))
     # What is removed depends on the text alone, so equal texts can share one answer.
-    docs = docs.withColumn("doc", F.struct(F.coalesce("id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text")))
+    docs = docs.withColumn("doc", F.struct(F.xxhash64("id").alias("id"), F.xxhash64("text").alias("text")))
     lines = (docs.select("doc", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("line", F.trim("line")).filter(F.length("line") > 0)
+             .withColumn("line", F.btrim("line", F.lit(BLANKS))).filter(F.length("line") > 0)
              .select("doc", "site", "at", _line_key(F.col("line")).alias("key")))
     path = run_dir(docs.sparkSession, "boilerplate-lines")
     widespread_lines(lines.filter("site is not null").select("key", "site"), min_sites).write.parquet(path)
