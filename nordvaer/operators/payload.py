@@ -50,19 +50,24 @@ RAW_WHOLE_NUMBER_LEAVES = {"visibility": T.LongType(), "timezone": T.LongType(),
                            "cod": T.LongType(), "weather_id": T.LongType()}
 
 
-def parse_payload(body) -> Column:
-    """The body as a VARIANT, or NULL when it is not exactly one JSON object.
+def parsed_payload(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``payload``: the body as a VARIANT, or NULL when it is not exactly one JSON object.
 
     The parser stops after the first complete value.  Inside two pairs of
     brackets that value is the whole text, so anything beside the object makes
     it invalid or gives a second element.
+
+    The payload leaves an ``explode`` of one element, which Spark does not merge
+    into later steps, so a body is parsed once however many fields are read.
     """
-    b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit("[["), b, F.lit("]]")))
-    one = (F.try_variant_get(wrapped, "$[0][0]", "map<string,variant>").isNotNull()
-           & F.try_variant_get(wrapped, "$[0][1]", "variant").isNull()
-           & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
-    return F.when(one, F.try_variant_get(wrapped, "$[0][0]", "variant"))
+    def one_object(whole: Column) -> Column:
+        one = (F.try_variant_get(whole, "$[0][0]", "map<string,variant>").isNotNull()
+               & F.try_variant_get(whole, "$[0][1]", "variant").isNull()
+               & F.try_variant_get(whole, "$[1]", "variant").isNull())
+        return F.when(one, F.try_variant_get(whole, "$[0][0]", "variant"))
+
+    wrapped = F.try_parse_json(F.concat(F.lit("[["), F.col(body), F.lit("]]")))
+    return responses.select("*", F.explode(F.transform(F.array(wrapped), one_object)).alias("payload"))
 
 
 def number_at(payload, path: str, dtype: str) -> Column:
@@ -79,17 +84,18 @@ def with_triage(responses: DataFrame) -> DataFrame:
     transport error), ``http_error`` (status outside 200-299), ``bad_json``
     (no body, or not one JSON object) and ``no_condition`` (no ``weather``
     array whose first element is an object).  Nothing else is checked.
+
+    A member given twice is valid JSON, and the last one counts: the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is set to true and stays so.
     """
-    # A member given twice is valid JSON; the last one counts.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload = parse_payload("body")
     status, error = F.col("status"), F.col("error")
     first_condition = F.try_variant_get(F.col("payload"), "$.weather[0]", "map<string,variant>")
     reason = (F.when(status.isNull() | error.isNotNull(), F.lit("transport_error"))
                .when((status < 200) | (status > 299), F.lit("http_error"))
                .when(F.col("payload").isNull(), F.lit("bad_json"))
                .when(first_condition.isNull(), F.lit("no_condition")))
-    return (responses.withColumn("payload", payload)
+    return (parsed_payload(responses)
                      .withColumn("reason", reason)
                      .withColumn("accepted", F.col("reason").isNull()))
 
