@@ -13,7 +13,7 @@ from nordvaer.operators.hourly import null_nan
 from nordvaer.operators.spatial import merge_nearby
 
 #: Characters with Unicode's White_Space property.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 POINT_MEASURES = ["Temperature", "Pressure", "Humidity", "Wind_speed", "Wind_Deg", "Rain_1h"]
 

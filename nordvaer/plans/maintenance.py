@@ -7,6 +7,7 @@ and a failed run can simply be run again.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,16 @@ from nordvaer.operators.maintenance import (
     overwrite_partitions,
     overwrite_table_partition,
 )
+from nordvaer.plans.ingest import stage_triaged
 from nordvaer.schemas import CURATED_COLUMNS, CURATED_SCHEMA, HOURLY_COLUMNS, HOURLY_SCHEMA
 from nordvaer.session import run_database, run_dir
-from nordvaer.sources.tables import path_exists, read_curated_layer, read_observations, table_path
+from nordvaer.sources.tables import path_exists, read_curated_layer, read_observations, read_responses, table_path
 from nordvaer.streaming.batches import upsert_touched_dates
 
 # Default days of the weekly snapshot and of the raw archive run.
 SNAPSHOT_AS_OF = "2025-06-29"
 ARCHIVE_AS_OF = "2025-07-01"
+BACKLOG_AS_OF = "2025-09-01"
 # Ingest days rebuilt per job of a backfill; progress is recorded per group.
 BACKFILL_DAYS_PER_JOB = 14
 
@@ -70,6 +73,29 @@ def observations_snapshot(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_A
                           f"{db}.observations_snapshots", as_of)
 
 
+def restore_observations(spark: SparkSession, snapshots: str, raw: DataFrame, table: str) -> DataFrame:
+    """Rebuild the lost curated table from its latest snapshot and the raw days since.
+
+    ``snapshots`` is the table that :func:`snapshot_table` writes.  Its latest
+    ``snapshot_date`` comes from the list of partitions; only that copy and the
+    raw days from that date on are read.  A late observation belongs to the day
+    on which it was stored.  The rows replace ``table``, so a second run gives the
+    same ones.  Without a snapshot all rows come from the raw layer.  Returns the
+    curated columns and ``restored_from``, 'snapshot' or 'raw'.
+    """
+    dates = ([r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {snapshots}").collect()]
+             if spark.catalog.tableExists(snapshots) else [])
+    if dates:
+        latest = F.lit(_date(max(dates)))
+        copy = spark.table(snapshots).filter(F.col("snapshot_date") == latest)
+        since = P.curate_raw(raw.filter(F.col("ingest_date") >= latest)).withColumn("restored_from", F.lit("raw"))
+        rows = copy.select(*CURATED_COLUMNS, F.lit("snapshot").alias("restored_from")).unionByName(since)
+    else:
+        rows = P.curate_raw(raw).withColumn("restored_from", F.lit("raw"))
+    rows.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------------------
 # Archive one raw day, then drop it from the raw table.
 
@@ -112,6 +138,119 @@ def archive_raw_day(spark: SparkSession, raw_table: str, archive_table: str, as_
     return spark.createDataFrame([(day, n, True)], ARCHIVE_RESULT_SCHEMA)
 
 
+def _grow(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Give ``table`` the columns of ``df`` that it lacks; older rows have NULL there."""
+    known = {c.lower() for c in spark.table(table).columns}
+    new = [f for f in df.schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+
+
+def _insert_days(df: DataFrame, table: str, overwrite: bool) -> None:
+    """Add rows by column name to ``table``, partitioned by ``ingest_date``, or replace the days that they belong to."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").format("parquet").saveAsTable(table)
+        return
+    _grow(spark, table, df)
+    rows = df.select(*(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in spark.table(table).schema.fields))
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.hint("rebalance", "ingest_date").write.insertInto(table, overwrite=overwrite)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    spark.catalog.refreshTable(table)
+
+
+def append_raw_table(batch: DataFrame, table: str) -> None:
+    """Append flattened responses to the raw table, whose columns grow with the fields that the provider sends."""
+    _insert_days(batch, table, overwrite=False)
+
+
+def _days(rows: DataFrame) -> dict:
+    """(rows, checksum) of every ingest day.  NULLs are skipped, so a new, empty column changes nothing."""
+    values = [(c, F.col(f"`{c}`")) for c in rows.columns if c != "ingest_date"]
+    fields = [F.when(v.isNotNull(), F.xxhash64(F.lit(c), v).cast("decimal(20,0)")).otherwise(0) for c, v in values]
+    whole = F.xxhash64(sum(fields, F.lit(0).cast("decimal(20,0)")))
+    found = rows.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n"), F.sum(whole.cast("decimal(20,0)")).alias("s"))
+    return {r["ingest_date"]: (r["n"], int(r["s"])) for r in found.collect()}
+
+
+BACKLOG_SCHEMA = "ingest_date date, raw_rows long, archived_rows long, remaining_rows long"
+MOVED_SCHEMA = "ingest_date date, n long, s decimal(38,0), total_n long, total_s decimal(38,0), finished timestamp"
+
+
+def archive_raw_backlog(spark: SparkSession, raw_table: str, archive_table: str, as_of) -> DataFrame:
+    """Move every day before ``as_of`` that is still in the raw table to its dated partition of the archive.
+
+    All closed days are copied in one job, replacing what an interrupted run left
+    behind.  A day leaves the raw table once its copy has the same number of rows
+    and the same checksum over all columns.  A day that fails stays where it is;
+    when all others are done, :class:`ArchiveVerificationError` names it.
+
+    ``<archive_table>_moved`` records each move.  Rows that reach the raw table for a
+    day already archived are added to that day's archive, once even if the run
+    that adds them is interrupted.  Returns one row per day held at the start:
+    ``raw_rows`` then, ``archived_rows`` and ``remaining_rows`` now.
+    """
+    at_start = _days(spark.table(raw_table)) if spark.catalog.tableExists(raw_table) else {}
+    closed = sorted(d for d in at_start if d is not None and d < _date(as_of))
+    log = f"{archive_table}_moved"
+    moved = {}
+    if spark.catalog.tableExists(log):
+        latest = spark.table(log).groupBy("ingest_date").agg(F.max_by(F.struct("n", "s", "total_n", "total_s"), "finished").alias("r"))
+        moved = {r["ingest_date"]: tuple(map(int, r["r"])) for r in latest.collect()}
+
+    def archived() -> dict:
+        if not closed or not spark.catalog.tableExists(archive_table):
+            return {}
+        return _days(spark.table(archive_table).filter(F.col("ingest_date").isin(closed)))
+
+    # What the archive has to hold: the day's rows, after those of earlier moves.
+    due = dict(at_start)
+    for day, (n, s, total_n, total_s) in moved.items():
+        if day in at_start:
+            finished = (n, s) == at_start[day]  # only its removal is left
+            due[day] = (total_n, total_s) if finished else (total_n + at_start[day][0], total_s + at_start[day][1])
+    held = archived()
+    to_copy = [d for d in closed if held.get(d) != due[d]]
+    if to_copy:
+        rows = spark.table(raw_table).filter(F.col("ingest_date").isin(to_copy))
+        late = [d for d in to_copy if d in moved]
+        if late:
+            # The archive is read and written here, so the joined rows are stored first.
+            path = run_dir(spark, "late-raw-days")
+            earlier = spark.table(archive_table).filter(F.col("ingest_date").isin(late))
+            rows.unionByName(earlier, allowMissingColumns=True).write.parquet(path)
+            rows = spark.read.parquet(path)
+        _insert_days(rows, archive_table, overwrite=True)
+        held = archived()
+    verified = [d for d in closed if held.get(d) == due[d]]
+    if verified:
+        now = _dt.datetime.now(_dt.timezone.utc)
+        sums = [(d, *at_start[d], *due[d]) for d in verified]
+        (spark.createDataFrame([(d, n, Decimal(s), all_n, Decimal(all_s), now) for d, n, s, all_n, all_s in sums], MOVED_SCHEMA).coalesce(1)
+         .write.mode("append").format("parquet").saveAsTable(log))
+        days = ", ".join(f"PARTITION (ingest_date = DATE '{d}')" for d in verified)
+        spark.sql(f"ALTER TABLE {raw_table} DROP IF EXISTS {days}")
+        spark.catalog.refreshTable(raw_table)
+    failed = sorted(set(closed) - set(verified))
+    if failed:
+        raise ArchiveVerificationError(f"the copies of {', '.join(map(str, failed))} differ from the raw table, which keeps these days")
+    return spark.createDataFrame([(d, n, n if d in verified else 0, 0 if d in verified else n) for d, (n, _) in at_start.items()], BACKLOG_SCHEMA)
+
+
+def raw_layer_archive_backlog(spark: SparkSession, tables_dir: str, as_of=BACKLOG_AS_OF, database: str | None = None) -> DataFrame:
+    """Ingest all responses into a raw table and archive every day of it that is closed."""
+    db = database or run_database(spark, "raw_archive_backlog")
+    staged = stage_triaged(spark, read_responses(spark, tables_dir), f"{run_dir(spark, 'raw_archive_backlog')}/staged")
+    accepted = P.accepted_rows(staged)
+    append_raw_table(P.flatten_payload(accepted, P.discover_leaves(accepted)), f"{db}.raw_layer")
+    return archive_raw_backlog(spark, f"{db}.raw_layer", f"{db}.raw_layer_archive", as_of)
+
+
 # ---------------------------------------------------------------------------
 # Rebuild the curated rows from the raw layer, one ingest day at a time.
 
