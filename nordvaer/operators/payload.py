@@ -39,12 +39,6 @@ CURATED_PATHS = {
     "Weather_description": ("$.weather[0].description", "string"),
 }
 
-# Further number leaves the provider is known to send.  Any other leaf is stored as
-# text, so that a column has one type whatever a batch holds.
-RAW_NUMBER_LEAVES = {"main_feels_like", "main_temp_min", "main_temp_max", "main_sea_level",
-                     "main_grnd_level", "clouds_all", "rain_3h", "snow_1h", "snow_3h", "sys_type",
-                     "sys_id", "sys_sunrise", "sys_sunset", "id"}
-
 # Leaves stored as whole numbers in the raw layer.
 RAW_WHOLE_NUMBER_LEAVES = {"visibility": T.LongType(), "timezone": T.LongType(),
                            "cod": T.LongType(), "weather_id": T.LongType()}
@@ -144,10 +138,6 @@ def discover_leaves(accepted: DataFrame) -> list[tuple[list[str], T.DataType]]:
     merged schema as text; Spark's own type reader turns it into a struct.
     Only ``weather``'s element type is expanded; other arrays stay whole.
     """
-    text = accepted.agg(F.schema_of_variant_agg("payload")).first()[0]
-    if text is None:
-        return []
-    merged = T._parse_datatype_string(text.replace("OBJECT<", "STRUCT<"))
     leaves: list[tuple[list[str], T.DataType]] = []
 
     def walk(dtype: T.DataType, path: list[str]) -> None:
@@ -160,8 +150,19 @@ def discover_leaves(accepted: DataFrame) -> list[tuple[list[str], T.DataType]]:
                     walk(f.dataType, ["weather", "[0]", f.name])
         elif not isinstance(dtype, T.NullType):
             leaves.append((path, dtype))
-
-    walk(merged, [])
+            if isinstance(dtype, T.VariantType):
+                mixed.append(path)
+
+    open_paths: list[list[str]] = [[]]
+    while open_paths:
+        # A member that is an object in some bodies only is looked into separately.
+        mixed: list[list[str]] = []
+        inside = [F.try_variant_get("payload", _json_path(p), "variant") if p else F.col("payload") for p in open_paths]
+        objects = [F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), v) for v in inside]
+        for path, text in zip(open_paths, accepted.agg(*(F.schema_of_variant_agg(o) for o in objects)).first()):
+            if text is not None:
+                walk(T._parse_datatype_string(text.replace("OBJECT<", "STRUCT<")), path)
+        open_paths = mixed
     return leaves
 
 
@@ -175,59 +176,100 @@ def _json_path(path: list[str]) -> str:
     return "$" + "".join(parts)
 
 
-def _raw_name(path: list[str]) -> str:
-    """The column of a leaf: its path in lower case.
+def _core_path(name: str) -> str:
+    head, _, member = name.partition("_")
+    return _json_path(["weather", "[0]", member] if head == "weather" else [head, member] if member else [head])
 
-    Column names differ by more than case, so a path with capitals also gets a
-    mark made from its exact spelling, the same in every batch.
-    """
-    name = "_".join(p for p in path if p != "[0]")
-    return name if name == name.lower() else f"{name.lower()}_{zlib.crc32(name.encode()):08x}"
 
+#: Columns by path that every raw layer has.
+CORE_PATHS = {_core_path(name): (name, RAW_DECLARED_TYPES[name].simpleString()) for name in RAW_CORE_COLUMNS}
+RAW_PLACE_COLUMNS = ["lat_provided", "lon_provided", "ingest_date"]
 
-def _raw_type(name: str) -> T.DataType:
-    if name in RAW_DECLARED_TYPES:
-        return RAW_DECLARED_TYPES[name]
-    if name in RAW_WHOLE_NUMBER_LEAVES:
-        return RAW_WHOLE_NUMBER_LEAVES[name]
-    return T.DoubleType() if name in RAW_NUMBER_LEAVES else T.StringType()
 
+def raw_columns(leaves: list[tuple[list[str], T.DataType]], known: dict[str, tuple[str, str]]) -> dict[str, tuple[str, str]]:
+    """Column and type of each path, as ``known`` from earlier batches or newly chosen.
 
-def flatten_payload(accepted: DataFrame, leaves: list[tuple[list[str], T.DataType]]) -> DataFrame:
-    """Raw-layer rows: core leaves first, then discovered ones, then the request point.
+    A column is named by its path, in its own spelling.  Where another path has
+    that name already, but for case, the new one gets a mark made from its path.
+    A field first seen with numbers only is DOUBLE, any other text.  When a number
+    field brings other values later, these go to a text column of their own,
+    ``<name>_text``, kept under the path with ``#text`` added.
+    """
+    columns = CORE_PATHS | known
+    taken = {name.lower() for name, _ in columns.values()} | set(RAW_PLACE_COLUMNS)
 
-    Only the first ``weather`` element is kept, as ``weather_<member>``.
-    Arrays other than ``weather`` are stored as JSON text.  Known leaves have
-    one declared type and all others are text, so batches always merge by name.
-    Of two paths that give one column name, the deeper one has it and the other
-    gets a mark made from its path.  ``ingest_date`` is the UTC date of the poll.
+    def add(key: str, name: str, dtype: str) -> None:
+        if name.lower() in taken:
+            name = f"{name}_{zlib.crc32(key.encode()):08x}"
+        taken.add(name.lower())
+        columns[key] = name, dtype
+
+    for path, merged in sorted(leaves, key=lambda leaf: (-len(leaf[0]), leaf[0])):
+        key, name = _json_path(path), "_".join(p for p in path if p != "[0]")
+        is_number = isinstance(merged, T.NumericType)
+        if key not in columns:
+            declared = RAW_DECLARED_TYPES.get(name) or RAW_WHOLE_NUMBER_LEAVES.get(name)
+            add(key, name, declared.simpleString() if declared else "double" if is_number else "string")
+        if columns[key][1] != "string" and not is_number and f"{key}#text" not in columns:
+            add(f"{key}#text", f"{columns[key][0]}_text", "string")
+    return columns
+
+
+def flatten_payload(accepted: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Raw-layer rows: the core columns first, then the others, then the request point.
+
+    ``columns`` come from :func:`raw_columns`; each keeps its path as comment.  Only
+    the first ``weather`` element is kept, as ``weather_<member>``.  Other arrays
+    are stored as JSON text.  ``ingest_date`` is the UTC date of the poll.
     """
     v = F.col("payload")
-    by_name: dict[str, Column] = {}
-    for path, merged in sorted(leaves, key=lambda leaf: (-len(leaf[0]), leaf[0])):
-        name = _raw_name(path)
-        if name in by_name or name in ("lat_provided", "lon_provided", "ingest_date"):
-            name = f"{name}_{zlib.crc32('/'.join(path).encode()):08x}"
-        if isinstance(merged, T.ArrayType):
-            expr = F.to_json(F.try_variant_get(v, _json_path(path), "variant"))
-        else:
-            target = _raw_type(name).simpleString()
-            expr = (F.try_variant_get(v, _json_path(path), target) if target == "string"
-                    else number_at(v, _json_path(path), target))
-        by_name[name] = expr.alias(name)
-    for name in RAW_CORE_COLUMNS:
-        if name not in by_name:
-            by_name[name] = F.lit(None).cast(RAW_DECLARED_TYPES[name]).alias(name)
-    ordered = [by_name[n] for n in RAW_CORE_COLUMNS]
-    ordered += [c for n, c in by_name.items() if n not in RAW_CORE_COLUMNS]
+
+    def value(key: str, dtype: str) -> Column:
+        path = key.removesuffix("#text")
+        if dtype != "string":
+            return number_at(v, path, dtype)
+        as_text = F.coalesce(F.try_variant_get(v, path, "string"), F.to_json(F.try_variant_get(v, path, "variant")))
+        as_text = F.when(F.try_variant_get(v, path, "map<string,variant>").isNull() & (as_text != "null"), as_text)
+        return F.when(number_at(v, path, "double").isNull(), as_text) if key.endswith("#text") else as_text
+
     return accepted.select(
-        *ordered,
+        *(value(key, dtype).alias(name, metadata={"comment": key}) for key, (name, dtype) in columns.items()),
         F.col("lat_provided").cast("double").alias("lat_provided"),
         F.col("lon_provided").cast("double").alias("lon_provided"),
         utc_date("polled_at").alias("ingest_date"),
     )
 
 
+def fields_by_day(accepted: DataFrame) -> DataFrame:
+    """Per UTC day and field: its numbers, texts and booleans, and the kind of its first value.
+
+    A field is a path of member names joined by dots.  Of ``weather`` the first
+    element counts; other arrays and nulls are no values.
+    """
+    def value(path: list[str]) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("payload", _json_path(path), "variant"))
+        return F.struct(F.lit(".".join(p for p in path if p != "[0]")).alias("field"),
+                        F.when(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit("number"))
+                         .when(kind == "STRING", F.lit("text")).when(kind == "BOOLEAN", F.lit("boolean")).alias("kind"))
+
+    values = [value(path) for path, dtype in discover_leaves(accepted) if not isinstance(dtype, T.ArrayType)]
+    found = (accepted.select(utc_date("polled_at").alias("day"), "response_id", F.inline(F.array(*values)) if values else
+                             F.inline(F.expr("cast(array() as array<struct<field: string, kind: string>>)"))).filter("kind is not null"))
+    return found.groupBy("day", "field").agg(
+        F.min(F.struct("response_id", "kind")).alias("first"),
+        *(F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in ("number", "text", "boolean")))
+
+
+def field_registry(days: DataFrame) -> DataFrame:
+    """Each field's type at first sight, its days, and how many values are of another kind."""
+    values = F.sum(F.col("number") + F.col("text") + F.col("boolean"))
+    kind = F.min(F.struct("day", "first.response_id", "first.kind"))["kind"]
+    fields = days.groupBy("field").agg(kind.alias("type"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                       values.alias("values"), *(F.sum(k).alias(f"_{k}") for k in ("number", "text", "boolean")))
+    fitting = F.when(F.col("type") == "number", F.col("_number")).when(F.col("type") == "text", F.col("_text")).otherwise(F.col("_boolean"))
+    return fields.select("field", "type", "first_day", "last_day", "values", (F.col("values") - fitting).alias("misfits"))
+
+
 def curate_raw(raw: DataFrame, zone: str = "Europe/Oslo", keep: tuple = ()) -> DataFrame:
     """Curated rows from the raw layer, columns taken by name.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nordvaer.functions.text import request_url
 from nordvaer.functions.timeutil import instant_to_local, local_date, local_hour, utc_date
 from nordvaer.operators import payload as P
+from nordvaer.operators.maintenance import overwrite_partitions
 from nordvaer.schemas import CURATED_COLUMNS, RAW_CORE_COLUMNS, REJECT_REASONS
 from nordvaer.session import run_dir
 from nordvaer.sources.provider import fetch_observations as provider_fetch
@@ -205,6 +206,36 @@ def replayed_response_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Raw layer and curated table.
 
+RAW_FIELDS_SCHEMA = "path string, name string, type string, recorded timestamp"
+
+
+def recorded_columns(spark: SparkSession, layer: str) -> dict[str, tuple[str, str]]:
+    """Column and type of every path stored in the raw layer so far, in the order of their first sight.
+
+    The record lies in the layer's folder ``_fields``, which readers of the rows
+    pass over.  It has one row per field, not per batch or file.
+    """
+    if not path_exists(spark, f"{layer}/_fields"):
+        return {}
+    rows = spark.read.schema(RAW_FIELDS_SCHEMA).parquet(f"{layer}/_fields").collect()
+    found: dict[str, tuple[str, str]] = {}
+    for row in sorted(rows, key=lambda r: (r["recorded"], r["path"])):
+        found.setdefault(row["path"], (row["name"], row["type"]))
+    return found
+
+
+def flatten_for_layer(accepted: DataFrame, layer: str) -> DataFrame:
+    """Raw-layer rows with the columns that the layer at ``layer`` has for their fields; new fields are recorded."""
+    spark = accepted.sparkSession
+    known = recorded_columns(spark, layer)
+    columns = P.raw_columns(P.discover_leaves(accepted), known)
+    now = _dt.datetime.now(_dt.timezone.utc)
+    new = [(path, *column, now) for path, column in columns.items() if path not in known]
+    if new:
+        spark.createDataFrame(new, RAW_FIELDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{layer}/_fields")
+    return P.flatten_payload(accepted, columns)
+
+
 def write_raw(staged: DataFrame, path: str) -> bool:
     """Append accepted, flattened responses to the raw layer, one partition per UTC day.
 
@@ -214,20 +245,39 @@ def write_raw(staged: DataFrame, path: str) -> bool:
     accepted = P.accepted_rows(staged)
     if accepted.isEmpty():
         return False
-    leaves = P.discover_leaves(accepted)
-    partitioned_write(P.flatten_payload(accepted, leaves), "ingest_date").mode("append").parquet(path)
+    partitioned_write(flatten_for_layer(accepted, path), "ingest_date").mode("append").parquet(path)
     return True
 
 
-def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
-    """The raw layer with batches merged by column name; core columns first."""
-    if not path_exists(spark, path):
+def read_raw_layer(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """The raw layer, or only its rows of the given ingest ``dates``; core columns first.
+
+    Columns and types come from the layer's record, so no file is opened to learn
+    them, and only the folders of the chosen dates are read.
+    """
+    columns = recorded_columns(spark, path)
+    if not columns:
         return spark.createDataFrame([], "ingest_date date")
-    raw = spark.read.option("mergeSchema", True).parquet(path)
-    rest = [c for c in raw.columns if c not in RAW_CORE_COLUMNS
-            and c not in ("lat_provided", "lon_provided", "ingest_date")]
-    core = [c for c in RAW_CORE_COLUMNS if c in raw.columns]
-    return raw.select(*core, "lat_provided", "lon_provided", "ingest_date", *rest)
+    fields = [f"`{name}` {dtype}" for name, dtype in columns.values()]
+    raw = spark.read.schema(", ".join([*fields, "lat_provided double, lon_provided double, ingest_date date"])).parquet(path)
+    if dates is not None:
+        raw = raw.filter(F.col("ingest_date").isin([_date(d) for d in dates]))
+    rest = [c for c in raw.columns if c not in (*RAW_CORE_COLUMNS, *P.RAW_PLACE_COLUMNS)]
+    return raw.select(*RAW_CORE_COLUMNS, *P.RAW_PLACE_COLUMNS, *(F.col(f"`{c}`") for c in rest))
+
+
+def record_fields(accepted: DataFrame, path: str) -> None:
+    """Record the fields of whole days of accepted responses; a day recorded again replaces its record."""
+    overwrite_partitions(P.fields_by_day(accepted), path, "day")
+
+
+def raw_field_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every field that the provider has sent, with its type at first sight and the values that do not fit it."""
+    out = out_dir or run_dir(spark, "raw_field_registry")
+    record_fields(P.accepted_rows(stage_triaged(spark, read_responses(spark, tables_dir), f"{out}/staged")), f"{out}/fields")
+    if not path_exists(spark, f"{out}/fields"):
+        return spark.createDataFrame([], "field string, type string, first_day date, last_day date, values long, misfits long")
+    return P.field_registry(spark.read.parquet(f"{out}/fields"))
 
 
 def write_curated(staged: DataFrame, path: str) -> bool:
@@ -406,6 +456,19 @@ WHERE date_diff('day', DATE '{CAMPAIGN_START}', {_UTC_DAY}) < {CAMPAIGN_DAYS}
 GROUP BY 1
 """
 
+RAW_FIELD_REGISTRY_SQL = f"""
+WITH leaves AS (
+  SELECT {_UTC_DAY} AS day, response_id, replace(replace(substr(fullkey, 3), 'weather[0].', 'weather.'), '"', '') AS field,
+    CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type = 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS kind
+  FROM ({ACCEPTED_SQL}) a, json_tree(a.body) t WHERE t.type NOT IN ('OBJECT', 'ARRAY', 'NULL')),
+typed AS (
+  SELECT *, first_value(kind) OVER (PARTITION BY field ORDER BY day, response_id) AS first_kind
+  FROM leaves WHERE NOT contains(field, '['))
+SELECT field, first_kind AS type, min(day) AS first_day, max(day) AS last_day, count(*) AS "values",
+       count(*) FILTER (WHERE kind <> first_kind) AS misfits
+FROM typed GROUP BY field, first_kind
+"""
+
 _LAG_SQL = f"""
 SELECT response_id, point_id, polled_at, CAST(json_extract(body, '$.dt') AS BIGINT) AS dt,
        CAST(floor(epoch(polled_at)) AS BIGINT) - CAST(json_extract(body, '$.dt') AS BIGINT) AS lag_s

@@ -143,7 +143,9 @@ def _grow(spark: SparkSession, table: str, df: DataFrame) -> None:
     known = {c.lower() for c in spark.table(table).columns}
     new = [f for f in df.schema.fields if f.name.lower() not in known]
     if new:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+        path = lambda f: f.metadata.get("comment", "").replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{path(f)}'" for f in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
 
 
 def _insert_days(df: DataFrame, table: str, overwrite: bool) -> None:
@@ -169,6 +171,14 @@ def append_raw_table(batch: DataFrame, table: str) -> None:
     _insert_days(batch, table, overwrite=False)
 
 
+def flatten_for_table(accepted: DataFrame, table: str) -> DataFrame:
+    """Raw-layer rows with the columns that ``table`` has for their fields; it names each column's path in the comment."""
+    spark = accepted.sparkSession
+    fields = spark.table(table).schema.fields if spark.catalog.tableExists(table) else []
+    known = {f.metadata["comment"]: (f.name, f.dataType.simpleString()) for f in fields if "comment" in f.metadata}
+    return P.flatten_payload(accepted, P.raw_columns(P.discover_leaves(accepted), known))
+
+
 def _days(rows: DataFrame) -> dict:
     """(rows, checksum) of every ingest day.  NULLs are skipped, so a new, empty column changes nothing."""
     values = [(c, F.col(f"`{c}`")) for c in rows.columns if c != "ingest_date"]
@@ -246,8 +256,7 @@ def raw_layer_archive_backlog(spark: SparkSession, tables_dir: str, as_of=BACKLO
     """Ingest all responses into a raw table and archive every day of it that is closed."""
     db = database or run_database(spark, "raw_archive_backlog")
     staged = stage_triaged(spark, read_responses(spark, tables_dir), f"{run_dir(spark, 'raw_archive_backlog')}/staged")
-    accepted = P.accepted_rows(staged)
-    append_raw_table(P.flatten_payload(accepted, P.discover_leaves(accepted)), f"{db}.raw_layer")
+    append_raw_table(flatten_for_table(P.accepted_rows(staged), f"{db}.raw_layer"), f"{db}.raw_layer")
     return archive_raw_backlog(spark, f"{db}.raw_layer", f"{db}.raw_layer_archive", as_of)
 
 

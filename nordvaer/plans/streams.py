@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from nordvaer.operators import payload as P
 from nordvaer.operators.climate import daily_station_summary
 from nordvaer.operators.hourly import hourly_means
-from nordvaer.plans.ingest import read_raw_layer
+from nordvaer.plans.ingest import flatten_for_layer, read_raw_layer
 from nordvaer.plans.maintenance import read_hourly_table
 from nordvaer.schemas import CURATED_SCHEMA, RESPONSES_SCHEMA
 from nordvaer.sources.tables import curated_projection, path_exists, read_curated_layer
@@ -74,8 +74,7 @@ def ingest_batch(out_dir: str):
         try:
             accepted = P.accepted_rows(triaged)
             if not accepted.isEmpty():
-                leaves = P.discover_leaves(accepted)
-                append_batch(P.flatten_payload(accepted, leaves), batch_id, f"{out_dir}/raw", "ingest_date")
+                append_batch(flatten_for_layer(accepted, f"{out_dir}/raw"), batch_id, f"{out_dir}/raw", "ingest_date")
                 append_batch(curated_projection(P.curate(accepted)), batch_id,
                              f"{out_dir}/observations", "Date_LTC")
             append_batch(P.quarantine_rows(triaged), batch_id, f"{out_dir}/quarantine")

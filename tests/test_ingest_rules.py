@@ -43,8 +43,40 @@ def test_batches_with_changing_members_stay_readable(spark, scratch_dir):
         staged = ingest.P.with_triage(responses(spark, [json.dumps({"weather": [{"id": 1}], **extra})], day=i + 1))
         assert ingest.write_raw(staged, path)
     rows = {r.ingest_date.day: r.asDict() for r in ingest.read_raw_layer(spark, path).collect()}
-    assert (rows[1]["x"], rows[2]["x"], rows[3]["x"], rows[4]["x_y"], rows[5]["name"]) == (None, "5", "five", "1", "a")
-    assert {"b", "c"} <= set(rows[5].values()) and {"2", "3"} <= set(rows[6].values())
+    assert (rows[1]["x"], rows[2]["x"], rows[3]["x_text"], rows[4]["x_y"], rows[5]["name"]) == (None, 5.0, "five", 1.0, "a")
+    assert {"b", "c"} <= set(rows[5].values()) and {2.0, 3.0} <= set(rows[6].values())
+
+
+def test_fields_recorded_day_by_day_as_all_at_once(spark, scratch_dir):
+    first = [{"a": 1, "b": {"c": "x", "d": [1]}}, {"a": "2", "b": 5, "e": None}]
+    second = [{"a": 1.5, "b": {"c": True}, "A": "x"}]
+    days = [ingest.P.with_triage(responses(spark, [json.dumps({"weather": [{"id": 1}, {"id": "2", "z": 1}], **b}) for b in batch], day))
+            for day, batch in enumerate((first, second), 1)]
+    for day in [*days, days[1]]:
+        ingest.record_fields(day, f"{scratch_dir}/each")
+    ingest.record_fields(days[0].unionByName(days[1]), f"{scratch_dir}/all")
+    each, at_once = (sorted(map(tuple, ingest.P.field_registry(spark.read.parquet(f"{scratch_dir}/{f}")).collect())) for f in ("each", "all"))
+    one, two = dt.date(2025, 7, 1), dt.date(2025, 7, 2)
+    assert each == at_once == [("A", "text", two, two, 1, 0), ("a", "number", one, two, 3, 1), ("b", "number", one, one, 1, 0),
+                               ("b.c", "text", one, two, 2, 1), ("weather.id", "number", one, two, 3, 0)]
+
+
+def test_new_fields_keep_their_name_and_stay_numbers(spark, scratch_dir):
+    path = f"{scratch_dir}/raw"
+    bodies = [{"main": {"dew_point": 1}, "uvIndex": 2}, {"main": {"dew_point": 1.5}, "uvIndex": 3}]
+    late = [{"main": {"dew_point": "n/a", "pressure": "high"}, "uvindex": 7}, {"main": {"dew_point": 2}, "uvIndex": {"now": 4}}]
+    for day, batch in enumerate((bodies, late), 1):
+        assert ingest.write_raw(ingest.P.with_triage(responses(spark, [json.dumps({"weather": [{}], **b}) for b in batch], day)), path)
+    spark.conf.set("spark.sql.caseSensitive", "true")  # to tell the made-up names apart
+    try:
+        first = ingest.read_raw_layer(spark, path, ["2025-07-01"])
+        assert dict(first.dtypes)["main_dew_point"] == dict(first.dtypes)["uvIndex"] == "double"
+        assert sorted((r.main_dew_point, r.uvIndex) for r in first.collect()) == [(1.0, 2.0), (1.5, 3.0)]
+        second = {r.main_dew_point: r.asDict() for r in ingest.read_raw_layer(spark, path, [dt.date(2025, 7, 2)]).collect()}
+        assert (second[None]["main_dew_point_text"], second[None]["main_pressure_text"]) == ("n/a", "high")
+        assert 7.0 in second[None].values() and second[None]["uvIndex"] is None and second[2.0]["uvIndex_now"] == 4.0
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
 
 
 @pytest.mark.parametrize("value, text", [
