@@ -64,10 +64,6 @@ def overwrite_table_partition(df: DataFrame, table: str, col: str, value) -> Non
     spark.catalog.refreshTable(table)
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
 def distinct_values(df: DataFrame, col: str) -> list:
     """Sorted non-null distinct values of a low-cardinality column (dates).
 

@@ -8,12 +8,15 @@ import unicodedata
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nordvaer.functions.geo import chord_for_km, haversine_km, unit_vector, valid_coordinates
+from nordvaer.functions.geo import chord_for_km, haversine_km, in_map_extent, unit_vector, valid_coordinates
+from nordvaer.functions.timeutil import epoch_to_utc, local_date, local_hour, to_local_time
 from nordvaer.operators.hourly import null_nan
 from nordvaer.operators.spatial import merge_nearby
+from nordvaer.schemas import CURATED_SCHEMA
 
-#: Characters with Unicode's White_Space property.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Characters with Unicode's White_Space property, as a range of a pattern.
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = re.compile(f"[{SPACES}]+")
 
 POINT_MEASURES = ["Temperature", "Pressure", "Humidity", "Wind_speed", "Wind_Deg", "Rain_1h"]
 
@@ -37,6 +40,45 @@ def name_registry(observations: DataFrame) -> DataFrame:
             .select("name", F.col("shown.name").alias("station_name"), "readings"))
 
 
+def analysis_ready_hours(observations: DataFrame) -> DataFrame:
+    """Hourly values per station and UTC hour, free of what distorts the plain hourly means.
+
+    Spellings of a station are joined, rows stored again count once, both autumn
+    02:00 hours stay apart, and the wind direction is a mean on the circle (NULL
+    when the directions cancel out).  Rows without ``dt`` or a name are left out.
+    The rows move once: copies of a row lie in one station hour.
+    """
+    measures = [f.name for f in CURATED_SCHEMA.fields if f.dataType.typeName() == "double"]
+    named = observations.withColumns({c: null_nan(c) for c in measures}).filter("dt is not null and name is not null")
+    shown = name_registry(observations).filter(F.col("station_name").rlike(f"[^{SPACES}]")).select("name", "station_name")
+    hour = F.floor(F.col("dt") / 3600) * 3600
+    rows = named.join(shown, "name").drop("name").withColumn("hour", hour).repartition("station_name", "hour").dropDuplicates()
+    rad = F.radians("Wind_Deg")
+    means = rows.groupBy("station_name", "hour").agg(
+        F.count(F.lit(1)).alias("readings"), *(F.avg(c).alias(c) for c in ("Temperature", "Pressure", "Humidity", "Wind_speed")),
+        F.avg(F.sin(rad)).alias("_s"), F.avg(F.cos(rad)).alias("_c"), F.max("Wind_Gust").alias("Wind_Gust"), F.avg("Rain_1h").alias("Rain_1h"))
+    direction = F.when(F.hypot("_s", "_c") >= 1e-9, F.pmod(F.degrees(F.atan2("_s", "_c")), F.lit(360.0)))
+    local = to_local_time("hour")
+    return means.select("station_name", epoch_to_utc("hour").alias("hour_utc"), local_date(local).alias("Date_LTC"),
+                        local_hour(local).cast("int").alias("Hour_LTC"), "readings", "Temperature", "Pressure", "Humidity", "Wind_speed",
+                        direction.alias("wind_dir"), "Wind_Gust", "Rain_1h")
+
+
+def clean_station_list(points: DataFrame) -> DataFrame:
+    """Every listed point with usable coordinates and the point to poll in its place.
+
+    Coordinates that lie on the map only when exchanged are exchanged
+    (``swapped``).  ``poll_point_id`` is the smallest id of the points within a
+    chain of kilometre steps; NULL marks an entry that cannot be polled.
+    """
+    lat, lon = null_nan("lat"), null_nan("lon")
+    swapped = ~in_map_extent(lon, lat) & in_map_extent(lat, lon)
+    listed = points.select("point_id", F.when(swapped, lon).otherwise(lat).alias("lat"), F.when(swapped, lat).otherwise(lon).alias("lon"),
+                           swapped.alias("swapped"))
+    groups = merge_nearby(listed).select("point_id", F.col("group_id").alias("poll_point_id"))
+    return listed.join(groups, "point_id", "left")
+
+
 def nearby_hourly_means(points: DataFrame, observations: DataFrame, threshold_km: float = 1.0) -> DataFrame:
     """Hourly means over groups of nearly identical requested points.
 

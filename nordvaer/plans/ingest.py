@@ -331,19 +331,6 @@ def hourly_ingest_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return ingest_runs(spark, read_responses(spark, tables_dir), out)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def curated_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_curated_layer(spark, path).select(*CURATED_COLUMNS)
-
-
-def provider_requests(spark: SparkSession, transport, concurrency: int = 8):
-    """How :func:`run_station_list` asks the real provider: one request per planned row."""
-    return lambda plan, path: provider_fetch(spark, plan, transport, path, concurrency)
-
-
 def run_station_list(spark: SparkSession, station_csv: str, ask, out_dir: str, run_date=DEFAULT_RUN_DATE,
                      start=CAMPAIGN_START, max_days: int = CAMPAIGN_DAYS,
                      base_url: str = DEFAULT_BASE_URL) -> DataFrame:

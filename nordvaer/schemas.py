@@ -30,15 +30,6 @@ CURATED_SCHEMA = T.StructType([
     T.StructField("Weather_description", T.StringType()),
 ])
 
-# Raw-layer renames into curated names: raw column -> curated column.
-RAW_TO_CURATED = {
-    "coord_lon": "lon_api", "coord_lat": "lat_api",
-    "main_temp": "Temperature", "main_pressure": "Pressure",
-    "main_humidity": "Humidity", "rain_1h": "Rain_1h",
-    "wind_speed": "Wind_speed", "wind_deg": "Wind_Deg",
-    "wind_gust": "Wind_Gust", "weather_description": "Weather_description",
-}
-
 # Measures averaged per station hour by the dashboard, in output order.
 HOURLY_MEANS = [
     "Temperature", "Pressure", "Humidity", "Wind_speed", "Wind_Deg",

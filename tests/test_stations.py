@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from nordvaer.operators import spatial, stations
 from nordvaer.plans import stations as plans
-from nordvaer.sources.tables import read_observations, read_station_points
+from nordvaer.sources.tables import read_observations, read_station_csv, read_station_points
 
 DAY = dt.date(2025, 7, 1)
 
@@ -42,6 +42,21 @@ def test_a_reading_counts_once_in_the_group_of_its_point(spark, tables_dir):
             assert (r[c] is None) == (not values) and (not values or abs(r[c] - sum(values) / len(values)) < 1e-6)
 
 
+def test_the_cleaned_list_stays_as_it_is(spark, tables_dir, scratch_dir):
+    nan = float("nan")
+    rows = [(5, 60.0, 10.0), (3, 10.001, 60.0), (9, 61.0, None), (8, nan, 10.0), (7, 95.0, 10.0), (2, -30.0, 100.0), (4, 60.0, 10.0), (1, 62.0, 11.0)]
+    points = spark.createDataFrame(rows, "point_id long, lat double, lon double")
+    cleaned = stations.clean_station_list(points)
+    assert {tuple(r) for r in cleaned.collect()} == {
+        (5, 60.0, 10.0, False, 3), (3, 60.0, 10.001, True, 3), (9, 61.0, None, False, None), (8, None, 10.0, False, None),
+        (7, 95.0, 10.0, False, None), (2, -30.0, 100.0, False, 2), (4, 60.0, 10.0, False, 3), (1, 62.0, 11.0, False, 1)}
+    whole = plans.station_list_cleanup(spark, tables_dir, scratch_dir)
+    polled = read_station_csv(spark, f"{scratch_dir}/stations")
+    assert whole.count() == read_station_points(spark, tables_dir).count() > polled.count() > 0
+    again = stations.clean_station_list(polled)
+    assert again.filter("swapped or not poll_point_id <=> point_id").count() == 0
+
+
 def test_neighbours_across_cells_and_the_date_line(spark):
     # Made-up stations: a ring of four around 179.9 degrees east, one far away, one too warm.
     rows = [("a", 60.0, 179.9, 280.0), ("b", 60.5, -179.9, 281.0), ("c", 61.0, 179.0, 283.0), ("d", 60.2, -179.2, 300.0), ("e", 10.0, 10.0, 300.0)]
