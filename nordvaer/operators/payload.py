@@ -228,8 +228,8 @@ def flatten_payload(accepted: DataFrame, columns: dict[str, tuple[str, str]]) ->
         path = key.removesuffix("#text")
         if dtype != "string":
             return number_at(v, path, dtype)
-        as_text = F.coalesce(F.try_variant_get(v, path, "string"), F.to_json(F.try_variant_get(v, path, "variant")))
-        as_text = F.when(F.try_variant_get(v, path, "map<string,variant>").isNull() & (as_text != "null"), as_text)
+        # Objects have columns of their own; arrays give their JSON text.
+        as_text = F.when(F.try_variant_get(v, path, "map<string,variant>").isNull(), F.try_variant_get(v, path, "string"))
         return F.when(number_at(v, path, "double").isNull(), as_text) if key.endswith("#text") else as_text
 
     return accepted.select(

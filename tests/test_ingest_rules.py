@@ -38,12 +38,13 @@ def test_only_numbers_are_measures(spark):
 
 def test_batches_with_changing_members_stay_readable(spark, scratch_dir):
     path = f"{scratch_dir}/raw"
-    changing = [{"x": None}, {"x": 5}, {"x": "five"}, {"x": {"y": 1}}, {"name": "a", "Name": "b", "NAME": "c"}, {"x_y": 2, "x": {"y": 3}}]
+    changing = [{"x": None, "name": "null", "tags": [1, "a"]}, {"x": 5}, {"x": "five"}, {"x": {"y": 1}}, {"name": "a", "Name": "b", "NAME": "c"}, {"x_y": 2, "x": {"y": 3}}]
     for i, extra in enumerate(changing):
         staged = ingest.P.with_triage(responses(spark, [json.dumps({"weather": [{"id": 1}], **extra})], day=i + 1))
         assert ingest.write_raw(staged, path)
     rows = {r.ingest_date.day: r.asDict() for r in ingest.read_raw_layer(spark, path).collect()}
     assert (rows[1]["x"], rows[2]["x"], rows[3]["x_text"], rows[4]["x_y"], rows[5]["name"]) == (None, 5.0, "five", 1.0, "a")
+    assert (rows[1]["name"], rows[1]["tags"]) == ("null", '[1,"a"]')
     assert {"b", "c"} <= set(rows[5].values()) and {2.0, 3.0} <= set(rows[6].values())
 
 
