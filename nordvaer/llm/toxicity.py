@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nordvaer.llm.labelled import held_out, sample, training_labels, with_text
 from nordvaer.llm.words import PUNCTUATION, split_words, text_slices
+from nordvaer.session import run_dir
 
 FEATURES = 1 << 20
 #: Whole words, and word beginnings of so many bytes, which inflected forms share.
@@ -45,6 +46,19 @@ def _feature_rows(batches):
                 names=["toxic", "features"])
 
 
+def _only(features: np.ndarray):
+    """Rows of :func:`_feature_rows` with no features but these."""
+    def select(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            kept = np.isin(values, features)
+            edges = np.searchsorted(owner[kept], np.arange(len(lists) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(edges, pa.array(values[kept]))], names=["toxic", "features"])
+
+    return select
+
+
 @dataclass
 class ToxicityModel:
     """Averaged linear classifiers: an intercept and weights of the telling features."""
@@ -54,20 +68,20 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int) -> np.ndarray:
-    """Features clearly more frequent in toxic than in unlabelled text."""
-    p = np.bincount(np.concatenate(positive), minlength=FEATURES)
-    u = np.bincount(np.concatenate(unlabelled), minlength=FEATURES)
-    expected = len(positive) * (u + 0.5) / (len(unlabelled) + 1)
-    surprise = (p - expected) / np.sqrt(expected + 1)
-    best = np.argsort(-surprise, kind="stable")[:most]
-    return np.sort(best[(surprise[best] > 3) & (p[best] >= 3)])
+def _telling(rows: DataFrame, positive: int, unlabelled: int, most: int) -> np.ndarray:
+    """Features clearly more frequent in toxic than in unlabelled text, at most ``most``, in order."""
+    counts = (rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u")))
+    expected = positive * (F.col("u") + 0.5) / (unlabelled + 1)
+    surprise = (F.col("p") - expected) / F.sqrt(expected + 1)
+    best = counts.filter((surprise > 3) & (F.col("p") >= 3)).orderBy(surprise.desc(), "feature").limit(most)
+    return np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64))
 
 
 def _matrix(rows: list[np.ndarray], features: np.ndarray) -> np.ndarray:
     out = np.zeros((len(rows), len(features)), np.float32)
     for i, row in enumerate(rows):
-        out[i, np.searchsorted(features, np.intersect1d(row, features, assume_unique=True))] = 1
+        out[i, np.searchsorted(features, row)] = 1
     return out
 
 
@@ -113,17 +127,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
     others = sample(docs.filter(~held_out(id_col) & F.col(id_col).isNotNull())
                     .select(F.col(id_col).alias("id")), most_unlabelled).withColumn("toxic", F.lit(False))
     texts = with_text(docs, toxic.unionByName(others), id_col, text_col).select("toxic", "text")
-    rows = texts.mapInArrow(_feature_rows, "toxic boolean, features array<int>").toArrow()
-    lists = [x.values.to_numpy() for x in rows["features"]]
-    is_toxic = rows["toxic"].to_pylist()
-    positive = [x for x, y in zip(lists, is_toxic) if y]
-    unlabelled = [x for x, y in zip(lists, is_toxic) if not y]
+    path = run_dir(docs.sparkSession, "toxicity-features")
+    texts.mapInArrow(_feature_rows, "toxic boolean, features array<int>").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     none = ToxicityModel(float(np.log(prior / (1 - prior))), np.empty(0, np.int64), np.empty(0))
-    if not positive or not unlabelled:
+    if len(sizes) < 2:
         return none
-    chosen = _telling(positive, unlabelled, most_features)
+    chosen = _telling(rows, sizes[True], sizes[False], most_features)
     if not len(chosen):
         return none
+    # Only chosen features leave the tasks, so that what arrives here does not grow with the texts.
+    kept = rows.mapInArrow(_only(chosen), rows.schema).orderBy("toxic", "features").toArrow()
+    lists = [x.values.to_numpy() for x in kept["features"]]
+    unlabelled, positive = lists[: sizes[False]], lists[sizes[False] :]
     p, u = _matrix(positive, chosen), _matrix(unlabelled, chosen)
     trained = [_train(p, u, prior, seed) for seed in range(classifiers)]
     return ToxicityModel(float(np.mean([t[0] for t in trained])), chosen, np.mean([t[1] for t in trained], axis=0))
