@@ -64,6 +64,18 @@ def overwrite_table_partition(df: DataFrame, table: str, col: str, value) -> Non
     spark.catalog.refreshTable(table)
 
 
+def insert_partitions(df: DataFrame, table: str, overwrite: bool) -> None:
+    """Insert rows, with the columns in the table's order; ``overwrite`` replaces the partitions that they belong to."""
+    spark = df.sparkSession
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=overwrite)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    spark.catalog.refreshTable(table)
+
+
 def distinct_values(df: DataFrame, col: str) -> list:
     """Sorted non-null distinct values of a low-cardinality column (dates).
 

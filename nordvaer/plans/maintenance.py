@@ -19,6 +19,7 @@ from nordvaer.operators.maintenance import (
     distinct_values,
     fingerprint,
     fingerprint_columns,
+    insert_partitions,
     overwrite_partitions,
     overwrite_table_partition,
 )
@@ -148,22 +149,16 @@ def _grow(spark: SparkSession, table: str, df: DataFrame) -> None:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
 
 
-def _insert_days(df: DataFrame, table: str, overwrite: bool) -> None:
-    """Add rows by column name to ``table``, partitioned by ``ingest_date``, or replace the days that they belong to."""
+def _insert_days(df: DataFrame, table: str, overwrite: bool, day_col: str = "ingest_date") -> None:
+    """Add rows by column name to ``table``, partitioned by ``day_col``, or replace the days that they belong to."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        df.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").format("parquet").saveAsTable(table)
+        df.hint("rebalance", day_col).write.partitionBy(day_col).format("parquet").saveAsTable(table)
         return
     _grow(spark, table, df)
     rows = df.select(*(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in spark.table(table).schema.fields))
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.hint("rebalance", "ingest_date").write.insertInto(table, overwrite=overwrite)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    spark.catalog.refreshTable(table)
+    insert_partitions(rows.hint("rebalance", day_col), table, overwrite)
 
 
 def append_raw_table(batch: DataFrame, table: str) -> None:
@@ -179,77 +174,84 @@ def flatten_for_table(accepted: DataFrame, table: str) -> DataFrame:
     return P.flatten_payload(accepted, P.raw_columns(P.discover_leaves(accepted), known))
 
 
-def _days(rows: DataFrame) -> dict:
-    """(rows, checksum) of every ingest day.  NULLs are skipped, so a new, empty column changes nothing."""
-    values = [(c, F.col(f"`{c}`")) for c in rows.columns if c != "ingest_date"]
+def _days(rows: DataFrame, day_col: str) -> dict:
+    """(rows, checksum) of every day.  NULLs are skipped, so a new, empty column changes nothing."""
+    values = [(c, F.col(f"`{c}`")) for c in rows.columns if c != day_col]
     fields = [F.when(v.isNotNull(), F.xxhash64(F.lit(c), v).cast("decimal(20,0)")).otherwise(0) for c, v in values]
     whole = F.xxhash64(sum(fields, F.lit(0).cast("decimal(20,0)")))
-    found = rows.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n"), F.sum(whole.cast("decimal(20,0)")).alias("s"))
-    return {r["ingest_date"]: (r["n"], int(r["s"])) for r in found.collect()}
+    found = rows.groupBy(day_col).agg(F.count(F.lit(1)).alias("n"), F.sum(whole.cast("decimal(20,0)")).alias("s"))
+    return {r[day_col]: (r["n"], int(r["s"])) for r in found.collect()}
 
 
-BACKLOG_SCHEMA = "ingest_date date, raw_rows long, archived_rows long, remaining_rows long"
-MOVED_SCHEMA = "ingest_date date, n long, s decimal(38,0), total_n long, total_s decimal(38,0), finished timestamp"
+def archive_closed_days(spark: SparkSession, table: str, archive_table: str, before, day_col: str = "ingest_date") -> DataFrame:
+    """Move every day earlier than ``before`` from ``table`` to its dated partition of the archive.
 
+    Both are managed catalog tables partitioned by ``day_col``.  All closed days are
+    copied in one job, replacing what an interrupted run left behind.  A day leaves
+    ``table`` once its copy has the same number of rows and the same checksum over all
+    columns.  A day that fails stays where it is; when all others are done,
+    :class:`ArchiveVerificationError` names it.  Rows without a day stay.
 
-def archive_raw_backlog(spark: SparkSession, raw_table: str, archive_table: str, as_of) -> DataFrame:
-    """Move every day before ``as_of`` that is still in the raw table to its dated partition of the archive.
-
-    All closed days are copied in one job, replacing what an interrupted run left
-    behind.  A day leaves the raw table once its copy has the same number of rows
-    and the same checksum over all columns.  A day that fails stays where it is;
-    when all others are done, :class:`ArchiveVerificationError` names it.
-
-    ``<archive_table>_moved`` records each move.  Rows that reach the raw table for a
-    day already archived are added to that day's archive, once even if the run
-    that adds them is interrupted.  Returns one row per day held at the start:
-    ``raw_rows`` then, ``archived_rows`` and ``remaining_rows`` now.
+    ``<archive_table>_moved`` names every data file whose rows are in the archive.  Rows
+    that reach ``table`` for a day already archived come in new files and are added to
+    that day's archive, once even if the run that adds them is interrupted.  Returns one
+    row per day held at the start: ``raw_rows`` then, ``archived_rows`` and
+    ``remaining_rows`` now.
     """
-    at_start = _days(spark.table(raw_table)) if spark.catalog.tableExists(raw_table) else {}
-    closed = sorted(d for d in at_start if d is not None and d < _date(as_of))
+    held_at_start = _days(spark.table(table), day_col) if spark.catalog.tableExists(table) else {}
+    closed = sorted(d for d in held_at_start if d is not None and d < _date(before))
     log = f"{archive_table}_moved"
-    moved = {}
-    if spark.catalog.tableExists(log):
-        latest = spark.table(log).groupBy("ingest_date").agg(F.max_by(F.struct("n", "s", "total_n", "total_s"), "finished").alias("r"))
-        moved = {r["ingest_date"]: tuple(map(int, r["r"])) for r in latest.collect()}
+    day = F.col(day_col)
+    totals = {}  # what the archive holds of a day after its earlier moves
+    if closed and spark.catalog.tableExists(log):
+        latest = spark.table(log).filter(day.isin(closed)).groupBy(day_col).agg(F.max_by(F.struct("total_n", "total_s"), "finished").alias("r"))
+        totals = {r[day_col]: tuple(map(int, r["r"])) for r in latest.collect()}
+
+    def not_moved(days: list) -> DataFrame:
+        rows = spark.table(table).filter(day.isin(days))
+        if totals.keys().isdisjoint(days):
+            return rows
+        moved = spark.table(log).filter(day.isin(days)).select(F.col("file").alias("_file"))
+        return rows.withColumn("_file", F.col("_metadata.file_name")).join(moved, "_file", "left_anti").drop("_file")
 
     def archived() -> dict:
         if not closed or not spark.catalog.tableExists(archive_table):
             return {}
-        return _days(spark.table(archive_table).filter(F.col("ingest_date").isin(closed)))
-
-    # What the archive has to hold: the day's rows, after those of earlier moves.
-    due = dict(at_start)
-    for day, (n, s, total_n, total_s) in moved.items():
-        if day in at_start:
-            finished = (n, s) == at_start[day]  # only its removal is left
-            due[day] = (total_n, total_s) if finished else (total_n + at_start[day][0], total_s + at_start[day][1])
+        return _days(spark.table(archive_table).filter(day.isin(closed)), day_col)
+
+    new = {d: held_at_start[d] for d in closed if d not in totals}
+    if totals:
+        new |= _days(not_moved(list(totals)), day_col)
+    due = {d: tuple(map(sum, zip(totals.get(d, (0, 0)), new.get(d, (0, 0))))) for d in closed}
     held = archived()
     to_copy = [d for d in closed if held.get(d) != due[d]]
     if to_copy:
-        rows = spark.table(raw_table).filter(F.col("ingest_date").isin(to_copy))
-        late = [d for d in to_copy if d in moved]
+        rows = not_moved(to_copy)
+        late = [d for d in to_copy if d in totals]
         if late:
             # The archive is read and written here, so the joined rows are stored first.
-            path = run_dir(spark, "late-raw-days")
-            earlier = spark.table(archive_table).filter(F.col("ingest_date").isin(late))
+            path = run_dir(spark, "late-days")
+            earlier = spark.table(archive_table).filter(day.isin(late))
             rows.unionByName(earlier, allowMissingColumns=True).write.parquet(path)
             rows = spark.read.parquet(path)
-        _insert_days(rows, archive_table, overwrite=True)
+        _insert_days(rows, archive_table, True, day_col)
         held = archived()
     verified = [d for d in closed if held.get(d) == due[d]]
     if verified:
         now = _dt.datetime.now(_dt.timezone.utc)
-        sums = [(d, *at_start[d], *due[d]) for d in verified]
-        (spark.createDataFrame([(d, n, Decimal(s), all_n, Decimal(all_s), now) for d, n, s, all_n, all_s in sums], MOVED_SCHEMA).coalesce(1)
-         .write.mode("append").format("parquet").saveAsTable(log))
-        days = ", ".join(f"PARTITION (ingest_date = DATE '{d}')" for d in verified)
-        spark.sql(f"ALTER TABLE {raw_table} DROP IF EXISTS {days}")
-        spark.catalog.refreshTable(raw_table)
+        sums = spark.createDataFrame([(d, due[d][0], Decimal(due[d][1]), now) for d in verified],
+                                     f"{day_col} date, total_n long, total_s decimal(38,0), finished timestamp")
+        files = spark.table(table).filter(day.isin(verified)).select(day, F.col("_metadata.file_name").alias("file")).distinct()
+        # One file, so that the record of a run appears as a whole.
+        files.join(F.broadcast(sums), day_col).coalesce(1).write.mode("append").format("parquet").saveAsTable(log)
+        days = ", ".join(f"PARTITION ({day_col} = DATE '{d}')" for d in verified)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {days}")
+        spark.catalog.refreshTable(table)
     failed = sorted(set(closed) - set(verified))
     if failed:
-        raise ArchiveVerificationError(f"the copies of {', '.join(map(str, failed))} differ from the raw table, which keeps these days")
-    return spark.createDataFrame([(d, n, n if d in verified else 0, 0 if d in verified else n) for d, (n, _) in at_start.items()], BACKLOG_SCHEMA)
+        raise ArchiveVerificationError(f"the copies of {', '.join(map(str, failed))} differ from {table}, which keeps these days")
+    return spark.createDataFrame([(d, n, n if d in verified else 0, 0 if d in verified else n) for d, (n, _) in held_at_start.items()],
+                                 f"{day_col} date, raw_rows long, archived_rows long, remaining_rows long")
 
 
 def raw_layer_archive_backlog(spark: SparkSession, tables_dir: str, as_of=BACKLOG_AS_OF, database: str | None = None) -> DataFrame:
@@ -257,7 +259,7 @@ def raw_layer_archive_backlog(spark: SparkSession, tables_dir: str, as_of=BACKLO
     db = database or run_database(spark, "raw_archive_backlog")
     staged = stage_triaged(spark, read_responses(spark, tables_dir), f"{run_dir(spark, 'raw_archive_backlog')}/staged")
     append_raw_table(flatten_for_table(P.accepted_rows(staged), f"{db}.raw_layer"), f"{db}.raw_layer")
-    return archive_raw_backlog(spark, f"{db}.raw_layer", f"{db}.raw_layer_archive", as_of)
+    return archive_closed_days(spark, f"{db}.raw_layer", f"{db}.raw_layer_archive", as_of)
 
 
 # ---------------------------------------------------------------------------

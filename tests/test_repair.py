@@ -59,7 +59,7 @@ def test_closed_days_move_and_late_rows_join_them(spark, monkeypatch):
     M.append_raw_table(raw(spark, [("d", 4, 4.0, "new", D[1])], "main_dew string, "), table)
 
     def run(as_of=D[2]):
-        return {r.ingest_date: tuple(r)[1:] for r in M.archive_raw_backlog(spark, table, archive, as_of).collect()}
+        return {r.ingest_date: tuple(r)[1:] for r in M.archive_closed_days(spark, table, archive, as_of).collect()}
 
     def stored(name):
         return Counter((r.name, r.main_dew, r.ingest_date) for r in spark.table(name).collect())
@@ -67,7 +67,7 @@ def test_closed_days_move_and_late_rows_join_them(spark, monkeypatch):
     # A run whose copies are incomplete leaves the raw days in place, and the next one replaces the copies.
     with monkeypatch.context() as broken:
         insert = M._insert_days
-        broken.setattr(M, "_insert_days", lambda rows, name, overwrite: insert(rows.filter("name = 'b'"), name, overwrite))
+        broken.setattr(M, "_insert_days", lambda rows, *where: insert(rows.filter("name = 'b'"), *where))
         with pytest.raises(M.ArchiveVerificationError):
             run()
     assert spark.table(table).count() == 5
@@ -78,3 +78,19 @@ def test_closed_days_move_and_late_rows_join_them(spark, monkeypatch):
     M.append_raw_table(raw(spark, [("late", 9, 9.0, D[0])]), table)
     assert run()[D[0]] == (1, 1, 0)
     assert stored(archive) == first | {("late", None, D[0]): 1}
+    # The same late row, delivered again, is one more row.
+    M.append_raw_table(raw(spark, [("late", 9, 9.0, D[0])]), table)
+    # This run stops after recording the move, before the day leaves the raw table.
+    sql = spark.sql
+    with monkeypatch.context() as stopped:
+        def stop(text, *args, **kwargs):
+            if "DROP" in text:
+                raise InterruptedError
+            return sql(text, *args, **kwargs)
+        stopped.setattr(spark, "sql", stop)
+        with pytest.raises(InterruptedError):
+            run()
+    M.append_raw_table(raw(spark, [("later", 10, 9.0, D[0])]), table)
+    run()
+    assert stored(archive) == first | {("late", None, D[0]): 2, ("later", None, D[0]): 1}
+    assert stored(table) == {("c", None, D[2]): 1}
