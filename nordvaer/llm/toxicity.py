@@ -138,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
     if not len(chosen):
         return none
     # Only chosen features leave the tasks, so that what arrives here does not grow with the texts.
-    kept = rows.mapInArrow(_only(chosen), rows.schema).orderBy("toxic", "features").toArrow()
+    kept = rows.mapInArrow(_only(chosen), rows.schema).repartition(1).sortWithinPartitions("toxic", "features").toArrow()
     lists = [x.values.to_numpy() for x in kept["features"]]
     unlabelled, positive = lists[: sizes[False]], lists[sizes[False] :]
     p, u = _matrix(positive, chosen), _matrix(unlabelled, chosen)
