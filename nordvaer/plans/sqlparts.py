@@ -20,7 +20,7 @@ def hourly_select(where: str) -> str:
 
 
 def range_where(sd: str, sh: int, ed: str, eh: int) -> str:
-    return (f"(Date_LTC > DATE '{sd}' OR (Date_LTC = DATE '{sd}' AND Hour_LTC >= {sh})) "
+    return (f"Hour_LTC IS NOT NULL AND (Date_LTC > DATE '{sd}' OR (Date_LTC = DATE '{sd}' AND Hour_LTC >= {sh})) "
             f"AND (Date_LTC < DATE '{ed}' OR (Date_LTC = DATE '{ed}' AND Hour_LTC <= {eh}))")
 
 
