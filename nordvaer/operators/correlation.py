@@ -1,18 +1,15 @@
 """Pairwise Pearson correlation of hourly series between stations.
 
 Pairing rows hour by hour would emit every pair of stations reporting in an
-hour.  Instead the co-moment sums each correlation needs (common hours, sums
-of x, y, x², y² and xy over those hours) are computed as matrix products.
-
-Stations are hashed into ``B`` blocks and every (block, block) pair is one
-tile of the station-by-station result.  A row is copied to the ``B`` tiles
-its station takes part in, and rows are grouped by tile and calendar month.
-One group is a matrix of at most (hours in a month) x (stations in two
-blocks) values, a bound set by the calendar and the block size, not by the
-data volume; the hourly table holds one row per station and hour, so a busy
-station cannot make a group larger.  Each group returns its partial sums per
-station pair, and Spark adds the months per pair with a map-side partial
-aggregate.
+hour.  Instead each station's hours are packed into one row, and stations with
+too few hours to share are left out before anything is paired.
+
+The others are hashed into ``B`` blocks.  Every two blocks form one tile of the
+station-by-station result, for which a station's row is copied to ``B`` tiles.
+A tile holds the whole series of its stations, so it takes the sums behind each
+correlation (common hours, sums of x, y, x², y² and xy over them) as matrix
+products, some hours at a time, and returns finished correlations: no sums of
+pairs are stored or shuffled.
 
 Values are centred on each station's overall mean before the sums are taken,
 which keeps the variance arithmetic well conditioned.
@@ -23,7 +20,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,115 +29,99 @@ from nordvaer.functions.geo import haversine_km
 from nordvaer.functions.timeutil import hour_index
 from nordvaer.session import run_dir
 
-# Stations per block: one group holds at most two blocks' stations.
-STATIONS_PER_BLOCK = 400
+# Stations and readings per block: one tile holds at most about two blocks.
+STATIONS_PER_BLOCK = 1000
+READINGS_PER_BLOCK = 8_000_000
+HOURS_AT_ONCE = 2048
 # Where the variance over the common hours is below this share of the mean
 # square around the station mean, rounding could hide it in the sums.
 LEAST_CLEAR_VARIANCE = 1e-6
 
-PARTIAL_SCHEMA = ("name_a string, name_b string, n long, sx double, sy double, "
-                  "sxx double, syy double, sxy double")
-
-
-def _tile_sums(group: pd.DataFrame) -> pd.DataFrame:
-    """Partial co-moment sums of every station pair of one tile over one month."""
-    lo, hi = int(group["tile_lo"].iat[0]), int(group["tile_hi"].iat[0])
-    wide = group.pivot_table(index="hour", columns="name", values="x", aggfunc="first")
-    wide = wide.reindex(sorted(wide.columns), axis=1)
-    blocks = group.drop_duplicates("name").set_index("name")["block"].reindex(wide.columns).to_numpy()
-    names = np.asarray(wide.columns, dtype=object)
-    values = wide.to_numpy(dtype=float)
-    present = ~np.isnan(values)
-    x = np.where(present, values, 0.0)
-    m = present.astype(float)
-    left, right = (blocks == lo), (blocks == hi)
-    xl, xr, ml, mr = x[:, left], x[:, right], m[:, left], m[:, right]
-    n = ml.T @ mr
-    sums = {"n": n, "sx": xl.T @ mr, "sy": ml.T @ xr, "sxx": (xl * xl).T @ mr,
-            "syy": ml.T @ (xr * xr), "sxy": xl.T @ xr}
-    a_names, b_names = names[left], names[right]
-    ia, ib = np.nonzero(n > 0)
-    keep = a_names[ia] < b_names[ib] if lo != hi else ia < ib
-    if lo != hi:
-        # Cross-block pairs: orient each pair so that name_a < name_b.
-        swap = ~keep
-        return pd.DataFrame({
-            "name_a": np.where(swap, b_names[ib], a_names[ia]),
-            "name_b": np.where(swap, a_names[ia], b_names[ib]),
-            "n": n[ia, ib].astype(np.int64),
-            "sx": np.where(swap, sums["sy"][ia, ib], sums["sx"][ia, ib]),
-            "sy": np.where(swap, sums["sx"][ia, ib], sums["sy"][ia, ib]),
-            "sxx": np.where(swap, sums["syy"][ia, ib], sums["sxx"][ia, ib]),
-            "syy": np.where(swap, sums["sxx"][ia, ib], sums["syy"][ia, ib]),
-            "sxy": sums["sxy"][ia, ib],
-        })
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame({
-        "name_a": a_names[ia], "name_b": b_names[ib], "n": n[ia, ib].astype(np.int64),
-        "sx": sums["sx"][ia, ib], "sy": sums["sy"][ia, ib], "sxx": sums["sxx"][ia, ib],
-        "syy": sums["syy"][ia, ib], "sxy": sums["sxy"][ia, ib],
-    })
+CORRELATION_SCHEMA = "name_a string, name_b string, common_hours long, r double"
+
+
+def _pair_sums(hour: np.ndarray, station: np.ndarray, x: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Common hours and sums of x, y, x², y² and xy over them, of every left with every right station."""
+    hour = np.unique(hour, return_inverse=True)[1]
+    order = np.argsort(hour, kind="stable")
+    hour, station, x = hour[order], station[order], x[order]
+    sums, stations = np.zeros((6, len(left), len(right))), station.max() + 1
+    for start in range(0, int(hour[-1]) + 1, HOURS_AT_ONCE):
+        a, b = np.searchsorted(hour, [start, start + HOURS_AT_ONCE])
+        values, present = np.zeros((2, stations, HOURS_AT_ONCE))
+        values[station[a:b], hour[a:b] - start] = x[a:b]
+        present[station[a:b], hour[a:b] - start] = 1
+        xl, ml, xr, mr = values[left], present[left], values[right].T, present[right].T
+        for total, p, q in zip(sums, (ml, xl, ml, xl * xl, ml, xl), (mr, mr, xr, mr, xr * xr, xr)):
+            total += p @ q
+    return sums
+
+
+def _direct_correlation(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Correlation of two (hours, values) from their paired hours; NaN where either is constant."""
+    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    x, y = a[1][i], b[1][j]
+    if x.min() == x.max() or y.min() == y.max():
+        return np.nan
+    x, y = x - x.mean(), y - y.mean()
+    spread = math.sqrt((x @ x) * (y @ y))
+    return x @ y / spread if spread else np.nan
+
+
+def _correlate(min_common: int):
+    def correlate(tile: pa.Table) -> pa.Table:
+        tile = tile.take(pc.sort_indices(tile["name"]))
+        block = tile["block"].to_numpy()
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        ends = np.cumsum(pc.list_value_length(tile["hours"]).to_numpy())
+        starts = np.append(0, ends[:-1])
+        hour, v = (pc.list_flatten(tile[c]).to_numpy() for c in ("hours", "values"))
+        constant = np.minimum.reduceat(v, starts) == np.maximum.reduceat(v, starts)
+        x = v - np.repeat(np.add.reduceat(v, starts) / (ends - starts), ends - starts)
+        sums = _pair_sums(hour, np.repeat(np.arange(len(block)), ends - starts), x, left, right)
+        i, j = np.nonzero(sums[0] >= max(min_common, 1))
+        if low == high:
+            i, j = i[i < j], j[i < j]
+        n, sx, sy, sxx, syy, sxy = sums[:, i, j]
+        i, j = left[i], right[j]
+        var_x, var_y = sxx / n - (sx / n) ** 2, syy / n - (sy / n) ** 2
+        unclear = (var_x <= LEAST_CLEAR_VARIANCE * sxx / n) | (var_y <= LEAST_CLEAR_VARIANCE * syy / n) | constant[i] | constant[j]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            r = np.where(unclear, np.nan, (sxy / n - sx / n * (sy / n)) / np.sqrt(var_x * var_y))
+        for k in np.flatnonzero(unclear & ~constant[i] & ~constant[j]):
+            r[k] = _direct_correlation(*((hour[starts[s]:ends[s]], v[starts[s]:ends[s]]) for s in (i[k], j[k])))
+        return pa.table({"name_a": tile["name"].take(pa.array(np.minimum(i, j))), "name_b": tile["name"].take(pa.array(np.maximum(i, j))),
+                         "common_hours": n.astype(np.int64), "r": pa.array(np.clip(r, -1, 1), mask=np.isnan(r))})
+
+    return correlate
 
 
 def pairwise_correlation(series: DataFrame, value: str, min_common: int = 48,
                          stations_per_block: int = STATIONS_PER_BLOCK) -> DataFrame:
     """Correlation of ``value`` between every two names over their common hours.
 
-    ``series`` has one row per (name, Date_LTC, Hour_LTC) and is read more than
-    once, so pass a stored table.  Rows with a NULL name or value are ignored.
-    Returns ``name_a < name_b``, ``common_hours`` (at least ``min_common``) and
-    ``r``, NULL when either series is constant over the common hours.
+    ``series`` has one row per (name, Date_LTC, Hour_LTC).  Rows with a NULL name
+    or value are ignored.  Returns ``name_a < name_b``, ``common_hours`` (at least
+    ``min_common``) and ``r``, NULL when either series is constant over the
+    common hours.
 
     The few pairs whose sums cannot tell a constant series from one that
     hardly varies are settled on their own common hours.
     """
-    rows = series.filter(F.col("name").isNotNull() & F.col(value).isNotNull()) \
-                 .select("name", "Date_LTC", "Hour_LTC", F.col(value).alias("v"))
-    centres = rows.groupBy("name").agg(F.avg("v").alias("centre"), (F.min("v") == F.max("v")).alias("constant"))
-    stations = centres.count()
-    blocks = max(1, math.ceil(stations / stations_per_block))
-    block = F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int")
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    tiles = (rows.join(centres, "name")
-                 .select("name", block.alias("block"),
-                         hour_index("Date_LTC", "Hour_LTC").alias("hour"),
-                         (F.col("v") - F.col("centre")).alias("x"),
-                         (F.year("Date_LTC") * 12 + F.month("Date_LTC")).alias("month"))
-                 .withColumn("other", F.explode(others))
-                 .withColumn("tile_lo", F.least("block", "other"))
-                 .withColumn("tile_hi", F.greatest("block", "other"))
-                 .drop("other"))
-    partial = tiles.groupBy("tile_lo", "tile_hi", "month").applyInPandas(_tile_sums, PARTIAL_SCHEMA)
-    totals = (partial.groupBy("name_a", "name_b")
-                     .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-                     .filter(F.col("n") >= min_common))
-    path = run_dir(series.sparkSession, "pair-sums")
-    totals.write.parquet(path)
-    totals = series.sparkSession.read.parquet(path)
-    n = F.col("n").cast("double")
-    var_a = F.col("sxx") / n - F.pow(F.col("sx") / n, 2)
-    var_b = F.col("syy") / n - F.pow(F.col("sy") / n, 2)
-    cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
-    unclear = ((var_a <= F.lit(LEAST_CLEAR_VARIANCE) * (F.col("sxx") / n))
-               | (var_b <= F.lit(LEAST_CLEAR_VARIANCE) * (F.col("syy") / n)))
-    settled = _direct_correlation(totals.filter(unclear).select("name_a", "name_b"), rows,
-                                  centres.filter("constant").select("name"))
-    r = F.when(unclear, F.col("direct_r")).otherwise(cov / F.sqrt(var_a * var_b))
-    return (totals.join(settled, ["name_a", "name_b"], "left")
-                  .select("name_a", "name_b", F.col("n").alias("common_hours"),
-                          F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r")))
-
-
-def _direct_correlation(pairs: DataFrame, rows: DataFrame, constant_names: DataFrame) -> DataFrame:
-    """``direct_r`` of the given pairs from their paired hours; no row where a whole series is constant."""
-    for side in ("name_a", "name_b"):
-        pairs = pairs.join(constant_names.withColumnRenamed("name", side), side, "left_anti")
-    a = rows.select(F.col("name").alias("name_a"), "Date_LTC", "Hour_LTC", F.col("v").alias("a"))
-    b = rows.select(F.col("name").alias("name_b"), "Date_LTC", "Hour_LTC", F.col("v").alias("b"))
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    return (pairs.join(a, "name_a").join(b, ["name_b", "Date_LTC", "Hour_LTC"])
-                 .groupBy("name_a", "name_b").agg(F.when(varies, r).alias("direct_r")))
+    path = run_dir(series.sparkSession, "packed-series")
+    hour = hour_index("Date_LTC", "Hour_LTC").cast("int").alias("hour")
+    (series.filter(F.col("name").isNotNull() & F.col(value).isNotNull())
+           .groupBy("name").agg(F.collect_list(F.struct(hour, F.col(value).alias("v"))).alias("s"))
+           .filter(F.size("s") >= min_common)
+           .select("name", F.col("s.hour").alias("hours"), F.col("s.v").alias("values")).write.parquet(path))
+    packed = series.sparkSession.read.parquet(path)
+    stations, readings = packed.agg(F.count(F.lit(1)), F.sum(F.size("hours"))).first()
+    blocks = max(1, math.ceil(stations / stations_per_block), math.ceil((readings or 0) / READINGS_PER_BLOCK))
+    tiles = (packed.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int"))
+                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+                   .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other"))
+    return tiles.groupBy("low", "high").applyInArrow(_correlate(min_common), CORRELATION_SCHEMA)
 
 
 def correlation_by_distance(pairs: DataFrame, locations: DataFrame, bin_km: float = 25.0) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nordvaer.operators.correlation import pairwise_correlation
 
@@ -29,3 +31,19 @@ def test_only_constant_series_have_no_correlation(spark):
         ("faint", "flat"), ("flat", "late"), ("flat", "still"), ("flat", "wave"), ("late", "still")}
     assert got["faint", "late"] == pytest.approx(np.corrcoef(series["faint"][40:], series["late"][40:])[0, 1], abs=1e-5)
     assert got["still", "wave"] == pytest.approx(np.corrcoef(series["still"], wave)[0, 1], abs=1e-9)
+
+
+def test_stored_data_does_not_grow_with_the_pairs(spark):
+    # Made-up hourly values of 400 stations, of which every two share 48 hours; names beyond them have too few.
+    table = spark.range(600 * 48).select(
+        F.format_string("s%03d", F.floor(F.col("id") / 48)).alias("name"), F.lit(dt.date(2025, 6, 1)).alias("day"), (F.col("id") % 48).cast("int").alias("h"),
+        (F.pmod(F.hash("id"), F.lit(100)) / 4).alias("v")).filter("name < 's400' or h < 47").selectExpr(
+            "name", "date_add(day, cast(h div 24 as int)) as Date_LTC", "h % 24 as Hour_LTC", "v")
+    before = _stored_bytes(spark)
+    got = pairwise_correlation(table, "v", stations_per_block=150)
+    assert got.agg(F.count("r"), F.count_distinct("name_a", "name_b"), F.min("common_hours")).first() == (79800, 79800, 48)
+    assert _stored_bytes(spark) - before < 1_000_000
+
+
+def _stored_bytes(spark):
+    return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
