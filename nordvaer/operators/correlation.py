@@ -131,7 +131,8 @@ def correlation_by_distance(pairs: DataFrame, locations: DataFrame, bin_km: floa
     ``name``, ``lat_api``, ``lon_api`` per name.  Pairs with a NULL ``r`` or a
     name without both coordinates are left out.  A pair at ``d`` km falls in
     the bin ``[k * bin_km, (k + 1) * bin_km)`` with ``k = floor(d / bin_km)``.
-    Only bins holding a pair are returned.
+    Only bins holding a pair are returned.  The locations, one row per name, go
+    to the pairs, which are far more and so never shuffled.
     """
     loc = locations.select("name", "lat_api", "lon_api") \
                    .filter(F.col("lat_api").isNotNull() & F.col("lon_api").isNotNull())
@@ -139,7 +140,7 @@ def correlation_by_distance(pairs: DataFrame, locations: DataFrame, bin_km: floa
     b = loc.select(F.col("name").alias("name_b"), F.col("lat_api").alias("lat_b"), F.col("lon_api").alias("lon_b"))
     dist = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
     binned = (pairs.filter(F.col("r").isNotNull())
-                   .join(a, "name_a").join(b, "name_b")
+                   .join(F.broadcast(a), "name_a").join(F.broadcast(b), "name_b")
                    .select(F.floor(dist / F.lit(bin_km)).alias("k"), dist.alias("d"), "r"))
     return (binned.groupBy("k")
                   .agg(F.count("*").alias("pairs"), F.avg("d").alias("mean_distance_km"),
