@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nordvaer.functions.geo import chord_for_km, haversine_km, in_map_extent, unit_vector, valid_coordinates
+from nordvaer.functions.geo import EARTH_RADIUS_KM, chord_for_km, in_map_extent, valid_coordinates
 from nordvaer.functions.timeutil import epoch_to_utc, local_date, local_hour, to_local_time
 from nordvaer.operators.hourly import null_nan
 from nordvaer.operators.spatial import merge_nearby
@@ -18,6 +22,9 @@ from nordvaer.schemas import CURATED_SCHEMA
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE_SPACE = re.compile(f"[{SPACES}]+")
 
+#: Compared at a time with the other stations of their hour.
+STATIONS_AT_ONCE = 64
+
 POINT_MEASURES = ["Temperature", "Pressure", "Humidity", "Wind_speed", "Wind_Deg", "Rain_1h"]
 
 
@@ -97,29 +104,44 @@ def nearby_hourly_means(points: DataFrame, observations: DataFrame, threshold_km
             .agg(F.count(F.lit(1)).alias("points"), F.sum("readings").alias("readings"), *means))
 
 
+def _beside_neighbours(within_km: float, least: int):
+    reach, degrees = chord_for_km(within_km), math.degrees(within_km / EARTH_RADIUS_KM) + 1e-9
+
+    def beside(hour: pa.Table) -> pa.Table:
+        """The rows of one hour that have enough neighbours, with their number and median temperature."""
+        hour = hour.take(pc.sort_indices(hour["lat_api"]))
+        lat, lon, temperature = (hour[c].to_numpy() for c in ("lat_api", "lon_api", "Temperature"))
+        phi, lam = np.radians(lat), np.radians(lon)
+        place = np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)
+        count, median = np.zeros(len(lat), np.int64), np.zeros(len(lat))
+        for start in range(0, len(lat), STATIONS_AT_ONCE):
+            some = np.arange(start, min(start + STATIONS_AT_ONCE, len(lat)))
+            low, high = np.searchsorted(lat, [lat[some[0]] - degrees, lat[some[-1]] + degrees])
+            others = low + np.argsort(temperature[low:high])
+            near = sum((axis[some, None] - axis[others]) ** 2 for axis in place) <= reach**2
+            near &= others != some[:, None]
+            count[some] = n = near.sum(axis=1)
+            # Each station's neighbours stand in order of temperature.
+            found, first, judged = temperature[others[np.nonzero(near)[1]]], np.cumsum(n) - n, n >= least
+            n, first = n[judged], first[judged]
+            median[some[judged]] = (found[first + (n - 1) // 2] + found[first + n // 2]) / 2
+        judged = count >= least
+        return (hour.select(["name", "Date_LTC", "Hour_LTC", "Temperature"]).filter(pa.array(judged))
+                .append_column("neighbours", pa.array(count[judged])).append_column("neighbour_median", pa.array(median[judged])))
+
+    return beside
+
+
 def check_against_neighbours(hourly: DataFrame, within_km: float = 200.0, least: int = 3, most_difference: float = 8.0) -> DataFrame:
     """Hourly temperatures beside the median of the other stations around.
 
-    Only stations in the same hour and the same part of the sky meet: cubic cells
-    twice as wide as the distance, of which the surroundings of a station touch
-    at most eight.  Rows with fewer than ``least`` neighbours are left out.
+    ``hourly`` has one row per name and hour, and an hour's rows meet in one
+    group.  There some stations at a time are compared with those of the latitudes
+    around them, so that pairs of stations never become rows.  Rows with fewer
+    than ``least`` neighbours, which is at least 1, are left out.
     """
     rows = hourly.filter(F.col("name").isNotNull() & F.col("Temperature").isNotNull() & valid_coordinates("lat_api", "lon_api"))
-    axes = unit_vector("lat_api", "lon_api")
-    reach = chord_for_km(within_km) * (1 + 1e-9)
-
-    def cell(shift: float) -> list:
-        return [F.floor((a + shift) / (2 * reach)) for a in axes]
-
-    touched = F.array(*(F.struct(*(c.alias(k) for k, c in zip("xyz", corner))) for corner in (
-        [(low, high)[side >> i & 1] for i, (low, high) in enumerate(zip(cell(-reach), cell(reach)))] for side in range(8))))
-    hour = ["Date_LTC", "Hour_LTC"]
-    asked = rows.select(*hour, "name", "Temperature", "lat_api", "lon_api", F.explode(F.array_distinct(touched)).alias("cell"))
-    others = rows.select(*hour, F.struct(*(c.alias(k) for k, c in zip("xyz", cell(0.0)))).alias("cell"), F.col("name").alias("other"),
-                         F.col("Temperature").alias("_temperature"), F.col("lat_api").alias("_lat"), F.col("lon_api").alias("_lon"))
-    near = (F.col("name") != F.col("other")) & (haversine_km("lat_api", "lon_api", "_lat", "_lon") <= within_km)
-    median = F.median("_temperature")
-    return (asked.join(others, [*hour, "cell"]).filter(near).groupBy("name", *hour)
-            .agg(F.first("Temperature").alias("Temperature"), F.count(F.lit(1)).alias("neighbours"), median.alias("neighbour_median"))
-            .filter(F.col("neighbours") >= least)
+    return (rows.select("name", "Date_LTC", "Hour_LTC", "Temperature", "lat_api", "lon_api").groupBy("Date_LTC", "Hour_LTC")
+            .applyInArrow(_beside_neighbours(within_km, max(least, 1)), "name string, Date_LTC date, Hour_LTC int, Temperature double, "
+                                                                        "neighbours long, neighbour_median double")
             .withColumn("suspect", F.abs(F.col("Temperature") - F.col("neighbour_median")) > most_difference))

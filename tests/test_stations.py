@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import numpy as np
+import pytest
+
 from nordvaer.operators import spatial, stations
 from nordvaer.plans import stations as plans
 from nordvaer.sources.tables import read_observations, read_station_csv, read_station_points
+from test_merge_points import _km
 
 DAY = dt.date(2025, 7, 1)
 
@@ -65,3 +69,20 @@ def test_neighbours_across_cells_and_the_date_line(spark):
     found = {r.name: (r.neighbours, r.neighbour_median, r.suspect) for r in stations.check_against_neighbours(hourly).collect()}
     assert found == {"a": (3, 283.0, False), "b": (3, 283.0, False), "c": (3, 281.0, False), "d": (3, 281.0, True)}
     assert stations.check_against_neighbours(hourly, least=4).count() == 0
+
+
+def test_neighbours_are_compared_without_rows_for_pairs(spark):
+    # Made-up temperatures of 300 stations in two hours, some of them far from all others.
+    rng = np.random.default_rng(3)
+    rows = [(f"s{i}", dt.date(2025, 6, 1), i % 2, float(rng.normal(285, 5)), float(lat), float(lon))
+            for i, (lat, lon) in enumerate(zip(rng.uniform(50, 75, 300), rng.uniform(0, 40, 300)))]
+    hourly = spark.createDataFrame(rows, "name string, Date_LTC date, Hour_LTC int, Temperature double, lat_api double, lon_api double")
+    checked = stations.check_against_neighbours(hourly)
+    assert "Join" not in checked._jdf.queryExecution().toString()
+    expected = {}
+    for name, _, hour, temperature, *place in rows:
+        near = [r[3] for r in rows if r[2] == hour and r[0] != name and _km(place, r[4:]) <= 200]
+        if len(near) >= 3:
+            expected[name] = (len(near), pytest.approx(np.median(near)), abs(temperature - np.median(near)) > 8)
+    assert {r.name: (r.neighbours, r.neighbour_median, r.suspect) for r in checked.collect()} == expected
+    assert 100 < len(expected) < 300
