@@ -17,12 +17,14 @@ from nordvaer.functions.geo import in_map_extent
 def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Groups of rows equal in ``columns`` (NULL equal to NULL), with ``copies`` >= 2.
 
-    Grouping treats NULLs as equal, and partial aggregation collapses copies
-    inside each task before the shuffle.
+    Hashes of the rows are counted first, which takes little memory however many
+    rows differ.  Only rows whose hash occurs again are then grouped by all columns.
     """
     cols = columns or df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-              .filter(F.col("copies") >= 2))
+    hashed = df.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("_hash")
+    return (hashed.join(again, "_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+                  .filter(F.col("copies") >= 2))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
