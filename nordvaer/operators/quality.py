@@ -7,7 +7,7 @@ report scans a table once per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,30 +27,35 @@ def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame
                   .filter(F.col("copies") >= 2))
 
 
+def _value(field: T.StructField) -> Column:
+    """A column's value as whole number, double or text, whichever holds it exactly."""
+    c, kind = F.col(f"`{field.name}`"), field.dataType
+    whole = F.unix_date(c) if isinstance(kind, T.DateType) else F.unix_micros(c) if isinstance(kind, T.TimestampType) else c
+    parts = {"whole": isinstance(kind, (T.IntegralType, T.DateType, T.TimestampType)), "real": isinstance(kind, T.FractionalType)
+             and not isinstance(kind, T.DecimalType)}
+    parts["text"] = not any(parts.values())
+    return F.struct(*((whole if held else F.lit(None)).cast(t).alias(part)
+                      for (part, held), t in zip(parts.items(), ("long", "double", "string"))))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, non-nulls, NaNs and distinct non-NULL values.
 
-    All counts come from one aggregation; the distinct counts are exact.
-    NaN is a value here (non-NULL, and one distinct value).
+    All counts come from one scan, which counts each column's values by
+    themselves: a group holds one value and not a whole row.  The distinct counts
+    are exact.  NaN is a value here (non-NULL, and one distinct value).
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"{f.name}__nn"))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"{f.name}__nan"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"{f.name}__nan"))
-        aggs.append(F.countDistinct(c).alias(f"{f.name}__nd"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column"),
-                 (F.col("_rows") - F.col(f"`{f.name}__nn`")).alias("nulls"),
-                 F.col(f"`{f.name}__nn`").alias("non_null"),
-                 F.col(f"`{f.name}__nan`").alias("nans"),
-                 F.col(f"`{f.name}__nd`").alias("distinct_values"))
-        for f in df.schema.fields])
-    return wide.select(F.inline(rows))
+    fields = df.schema.fields
+    values = df.select(F.posexplode(F.array(*(_value(f) for f in fields))).alias("at", "value")).select("at", "value.*")
+    counted = values.groupBy("at", "whole", "real", "text").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.coalesce(F.col("whole").isNotNull() | F.col("real").isNotNull() | F.col("text").isNotNull(), F.lit(False))
+    found = counted.groupBy("at").agg(
+        F.sum(F.when(~filled, F.col("n")).otherwise(0)).alias("nulls"), F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("non_null"),
+        F.sum(F.when(F.isnan("real"), F.col("n")).otherwise(0)).alias("nans"), F.count_if(filled).alias("distinct_values"))
+    names = df.sparkSession.range(len(fields)).select(
+        F.col("id").cast("int").alias("at"), F.element_at(F.array(*(F.lit(f.name) for f in fields)), F.col("id").cast("int") + 1).alias("column"))
+    counts = ["nulls", "non_null", "nans", "distinct_values"]
+    return names.join(found, "at", "left").select("column", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts))
 
 
 def fields_per_day(raw: DataFrame, day: str = "ingest_date") -> DataFrame:
