@@ -6,11 +6,9 @@ are compared a few at a time, and a pair is dropped as soon as the posterior
 probability that its similarity reaches the threshold is below the tolerance.
 What is left is verified on the whole texts.
 
-Where very many documents share a band, all of them are compared with the most
-central ones only, the pivots. How far two documents are from a common pivot
-already proves most of the links between them. Those that are like no pivot meet
-again by pairs of bands, which far fewer share. So the work grows with the
-documents, not with the pairs. Links leave a group as counts and labels.
+Where very many documents share a band, they are dealt into blocks and every two
+blocks meet in one task, so all pairs are compared within bounded memory. Links
+leave a task as counts and labels.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nordvaer.llm.words import BASE, mix, split_words, text_slices, windows
@@ -29,11 +27,8 @@ from nordvaer.session import run_dir
 BANDS, ROWS = 24, 4  # a pair at similarity 0.8 shares no band once in 300,000 times
 HASHES = BANDS * ROWS
 STEP = 16
-BLOCK = 256
+BLOCK = 1024
 SLICE_BYTES = 4 << 20  # of text handled at a time
-PIVOTS = 3  # that a document in crowded buckets is compared with
-SINGLE_BANDS = [(b,) for b in range(BANDS)]
-DOUBLE_BANDS = [(b, (b + step) % BANDS) for step in (1, 2) for b in range(BANDS)]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,13 +109,13 @@ def _groups(batches):
         yield held
 
 
-def _prune(threshold: float, tolerance: float, keys: list[tuple[int, ...]]):
+def _prune(threshold: float, tolerance: float):
     limits = _fewest_matches(threshold, tolerance)
 
     def prune(batches):
         for group in _groups(batches):
-            block, node, members, side, band, gone, data = (group.column(i).combine_chunks() for i in range(7))
-            node, side, gone = node.to_numpy(), side.to_numpy(), gone.to_numpy()
+            block, node, members, side, band, data = (group.column(i).combine_chunks() for i in range(6))
+            node, side = node.to_numpy(), side.to_numpy()
             values = np.frombuffer(b"".join(data.to_pylist()), np.uint16).reshape(-1, HASHES)
             bands = values.view(np.uint64)
             if side[0] == 0:  # a block with itself
@@ -128,11 +123,9 @@ def _prune(threshold: float, tolerance: float, keys: list[tuple[int, ...]]):
             else:
                 left, right = (x.ravel() for x in np.meshgrid(*(np.flatnonzero(side == s) for s in (-1, 1)), indexing="ij"))
             # A pair counts in the first bucket where both meet.
-            for earlier, key in enumerate(keys[: band[0].as_py()]):
-                met = (gone[left] | gone[right]) >> earlier & 1 == 0
-                for b in key:
-                    met &= bands[left, b] == bands[right, b]
-                left, right = left[~met], right[~met]
+            for earlier in range(band[0].as_py()):
+                new = bands[left, earlier] != bands[right, earlier]
+                left, right = left[new], right[new]
             agree = np.zeros(len(left), np.int64)
             for compared, fewest in limits:
                 part = slice(compared - STEP, compared)
@@ -210,60 +203,18 @@ def _verify(threshold: float, width: int):
     return verify
 
 
-def _verify_star(threshold: float, width: int):
-    """Members similar to their pivot, with their ``gap`` and the pivot's ``room``.
-
-    Two members are surely similar when their gaps together fit the room. With
-    M of the pivot's shingles missing and E added, a gap is M + threshold * E; the
-    room is the share of the pivot's shingles that similar texts may lack.
-    """
-    def verify(batches):
-        for node, members, sizes, left, right, shared in _compared(batches, width):
-            similar = shared >= threshold * (sizes[left] + sizes[right] - shared) - 1e-6
-            left, right, shared = left[similar], right[similar], shared[similar]
-            gap = sizes[left] - shared + threshold * (sizes[right] - shared)
-            yield pa.RecordBatch.from_pydict({
-                "pivot": pa.array(node[left]), "node": pa.array(node[right]), "members": pa.array(members[right]),
-                "gap": pa.array(np.ceil(10 * gap - 1e-6).astype(np.int64)),
-                "room": pa.array(np.floor(10 * (1 - threshold) * sizes[left] + 1e-6).astype(np.int64))})
-
-    return verify
-
-
-def _star_links(stars: DataFrame, classes: DataFrame) -> DataFrame:
-    """How many documents each member is surely linked to, counted by gaps and not by pairs."""
-    centres = stars.groupBy("pivot").agg(F.first("room").alias("room")).join(
-        classes.select(F.col("node").alias("pivot"), "members"), "pivot")
-    every = stars.unionByName(centres.select("pivot", F.col("pivot").alias("node"), "members", F.lit(0).cast("long").alias("gap"), "room"))
-    gaps = every.groupBy("pivot", "room", "gap").agg(F.sum("members").alias("members"))
-    asked = gaps.select("pivot", (F.col("room") - F.col("gap")).alias("at"), F.lit(1).alias("asks"), "gap", F.lit(0).cast("long").alias("members"))
-    held = gaps.select("pivot", F.col("gap").alias("at"), F.lit(0).alias("asks"), "gap", "members")
-    within = (asked.unionByName(held)
-              .withColumn("near", F.sum("members").over(Window.partitionBy("pivot").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)))
-              .filter("asks = 1").select("pivot", "gap", "near"))
-    # A member beyond half of the room does not count itself; its pivot is always within.
-    own = F.when(F.col("gap") * 2 <= F.col("room"), F.col("members")).otherwise(0)
-    return (every.join(within, ["pivot", "gap"]).groupBy("node")
-            .agg(F.max(F.greatest(F.col("near") - own, F.lit(0))).alias("links")))
-
-
 def _node(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def _buckets(classes: DataFrame, keys: list[tuple[int, ...]]) -> DataFrame:
-    """Documents by bucket (``key``) with its ``size``; ``bands`` are all those that make the same bucket, ``band`` the first."""
-    def values(key: tuple[int, ...]) -> list[Column]:
-        return [F.substring("signature", b * 2 * ROWS + 1, 2 * ROWS) for b in key]
-
+def _buckets(classes: DataFrame) -> DataFrame:
+    """Documents by bucket (``key``) with its ``size``; of bands that make the same bucket, ``band`` is the first."""
     banded = classes.select("node", F.explode(F.array(*(
-        F.struct(F.lit(i).alias("band"), F.xxhash64(F.lit(i), *values(key)).alias("key")) for i, key in enumerate(keys)))).alias("at")
-        ).select("node", "at.*")
+        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.substring("signature", b * 2 * ROWS + 1, 2 * ROWS)).alias("key"))
+        for b in range(BANDS)))).alias("at")).select("node", "at.*")
     buckets = (banded.groupBy("key").agg(F.min("band").alias("band"), F.count(F.lit(1)).alias("size"),
                                          F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"))
-               .filter("size > 1").groupBy("size", "who")
-               .agg(F.min(F.struct("band", "key")).alias("at"), F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
-               .select("at.*", "size", "bands"))
+               .filter("size > 1").groupBy("size", "who").agg(F.min(F.struct("band", "key")).alias("at")).select("at.*", "size"))
     return banded.select("node", "key").join(buckets, "key")
 
 
@@ -276,26 +227,6 @@ def _in_blocks(placed: DataFrame) -> DataFrame:
                     F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "band"))
 
 
-def _spokes(crowded: DataFrame) -> DataFrame:
-    """Each document in crowded buckets with its pivots: those in the largest and most of these buckets."""
-    central = crowded.groupBy("node").agg((-F.sum("size")).alias("order"))
-    ranked = crowded.join(central, "node").withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("order", "node")))
-    firsts = ranked.filter(F.col("rank") <= PIVOTS + 1).groupBy("key").agg(F.collect_list(F.struct("order", "node")).alias("first"))
-    pivots = F.filter(F.array_sort(F.array_distinct(F.flatten(F.collect_set("first")))), lambda p: p["node"] != F.col("node"))
-    return (crowded.select("node", "key").join(firsts, "key").groupBy("node").agg(pivots.alias("pivots"))
-            .select("node", F.explode(F.slice("pivots", 1, PIVOTS)["node"]).alias("pivot")))
-
-
-def _star_blocks(spokes: DataFrame) -> DataFrame:
-    """Blocks of a pivot and some of the documents to compare with it."""
-    sizes = spokes.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node", F.lit(BLOCK)), "parts").cast("int")
-    members = spokes.join(sizes, "pivot").select("node", F.xxhash64("pivot", part).alias("block"), F.lit(1).alias("side"))
-    pivots = sizes.select(F.col("pivot").alias("node"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return (members.unionByName(pivots.select("node", F.xxhash64("node", "part").alias("block"), F.lit(-1).alias("side")))
-            .withColumn("band", F.lit(0)))
-
-
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tolerance: float = 1e-6,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its group of similar documents.
@@ -304,8 +235,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tol
     ``width`` consecutive words is at least ``threshold``. Returns the id,
     ``class_id`` (the smallest id that links lead to, its own without links) and
     ``n_links`` (how many other documents it is linked to, copies included).
-    Where more than 256 different texts share a band, ``n_links`` counts the links
-    that their common pivot proves, and so may leave out some near the threshold.
 
     Words lie between ASCII blanks. A text of fewer words has one shingle of
     them all; null and empty texts have none and are linked to nothing. Repeated
@@ -325,42 +254,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tol
     classes = stored(signed.filter("a is not null").groupBy("a", "b").agg(
         F.min("node").alias("node"), F.count(F.lit(1)).alias("members"), F.first("signature").alias("signature")), "text-classes")
 
-    def likely(blocks: DataFrame, keys: list[tuple[int, ...]], name: str, gone: DataFrame | None = None) -> DataFrame:
-        """Pairs of each block that may be similar by their signatures."""
-        signatures = classes.withColumn("gone", F.lit(0).cast("long")) if gone is None else (
-            classes.join(gone, "node", "left").withColumn("gone", F.coalesce("gone", F.lit(0))))
-        return stored(blocks.join(signatures, "node").select("block", "node", "members", "side", "band", "gone", "signature")
-                      .repartition("block").sortWithinPartitions("block")
-                      .mapInArrow(_prune(threshold, tolerance, keys), "block long, node long, members long, partners array<long>"), name)
-
-    placed = stored(_buckets(classes, SINGLE_BANDS), "buckets")
-    crowded = placed.filter(F.col("size") > BLOCK)
-    gone = crowded.groupBy("node").agg(F.bit_or("bands").alias("gone"))
-    pairs = likely(_in_blocks(placed.filter(F.col("size") <= BLOCK)), SINGLE_BANDS, "similar-candidates", gone)
-    # All texts are shuffled once; later steps read only those that some pair may need.
-    needed = pairs.select("node").unionByName(gone.select("node")).distinct()
+    pairs = stored(_in_blocks(_buckets(classes)).join(classes, "node").select("block", "node", "members", "side", "band", "signature")
+                   .repartition("block").sortWithinPartitions("block")
+                   .mapInArrow(_prune(threshold, tolerance), "block long, node long, members long, partners array<long>"), "similar-candidates")
+    # All texts are shuffled once; later steps read only those that some pair needs.
+    needed = pairs.select("node").distinct()
     needed_texts = stored(texts.select("node", "text").join(needed.hint("shuffle_hash"), "node"), "texts-to-compare")
-
-    def compared(pairs: DataFrame, verify, columns: str, name: str) -> DataFrame:
-        """What ``verify`` says about the pairs of each block by their whole texts."""
-        return stored(needed_texts.join(pairs.hint("shuffle_hash"), "node").select("block", "node", "members", "partners", "text")
-                      .repartition("block").sortWithinPartitions("block").mapInArrow(verify(threshold, width), columns), name)
-
-    columns = "node long, label long, links long"
-    links = compared(pairs, _verify, columns, "similar-links")
+    links = stored(needed_texts.join(pairs.hint("shuffle_hash"), "node").select("block", "node", "members", "partners", "text")
+                   .repartition("block").sortWithinPartitions("block")
+                   .mapInArrow(_verify(threshold, width), "node long, label long, links long"), "similar-links")
     edges = links.select(F.col("node").alias("src"), F.col("label").alias("dst"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    if not crowded.isEmpty():
-        near = compared(likely(_star_blocks(_spokes(crowded)), SINGLE_BANDS, "pivot-candidates"), _verify_star,
-                        "pivot long, node long, members long, gap long, room long", "pivot-links")
-        settled = near.select("node").unionByName(near.select(F.col("pivot").alias("node")))
-        others = classes.join(gone, "node", "left_semi").join(settled, "node", "left_anti")
-        rest = compared(likely(_in_blocks(_buckets(others, DOUBLE_BANDS)), DOUBLE_BANDS, "remaining-candidates"), _verify, columns, "remaining-links")
-        edges = edges.unionByName(near.select(F.col("node").alias("src"), F.col("pivot").alias("dst"))).unionByName(
-            rest.select(F.col("node").alias("src"), F.col("label").alias("dst")))
-        # One link may be known from several of these.
-        counts = (counts.unionByName(_star_links(near, classes)).unionByName(rest.groupBy("node").agg(F.sum("links").alias("links")))
-                  .groupBy("node").agg(F.max("links").alias("links")))
     labels = component_labels(edges)
     linked = (classes.select("a", "b", "node", "members").join(counts, "node", "left")
               .join(labels.withColumnRenamed("id", "node"), "node", "left")

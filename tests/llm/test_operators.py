@@ -82,6 +82,16 @@ def test_a_loose_large_group_is_one_class(spark):
     assert all(r.n_links <= links[r.doc_id] for r in found)
 
 
+def test_no_link_is_lost_between_blocks(spark, monkeypatch):
+    # Made-up texts around one base; many pairs lie just above or below the threshold.
+    monkeypatch.setattr(near_dedup, "BLOCK", 100)
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"own{i}" if k in gone else f"w{k}" for k in range(200)))
+            for i in range(330) for gone in [set(rng.sample(range(200), rng.randint(0, 4)))]]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == plain.similar(rows)
+
+
 def test_benchmark_words_in_documents(spark, docs, pairs):
     texts = dict(pairs)
     items = [(1, " ".join(texts[27].split()[3:35]).upper()), (2, texts[0]), (10, texts[9] + "!"), (3, None), (4, "..."),
