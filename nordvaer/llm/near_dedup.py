@@ -24,8 +24,8 @@ from nordvaer.llm.words import BASE, mix, split_words, text_slices, windows
 from nordvaer.operators.components import component_labels
 from nordvaer.session import run_dir
 
-BANDS, ROWS = 24, 4  # a pair at similarity 0.8 shares no band once in 300,000 times
-HASHES = BANDS * ROWS
+HASHES = 96
+MISSED = 1e-5  # the share of pairs at the threshold that may have no band in common
 STEP = 16
 BLOCK = 1024
 SLICE_BYTES = 4 << 20  # of text handled at a time
@@ -78,6 +78,11 @@ def _signatures(width: int):
     return sign
 
 
+def _band_rows(threshold: float) -> int:
+    """MinHash values a band, the more the fewer candidates: 4 from a similarity of 0.79, 2 from 0.47, else 1."""
+    return next((rows for rows in (4, 2) if (1 - threshold**rows) ** (HASHES // rows) <= MISSED), 1)
+
+
 def _fewest_matches(threshold: float, tolerance: float) -> list[tuple[int, int]]:
     """(values compared, fewest that must agree) for a similarity that may still reach the threshold.
 
@@ -110,14 +115,14 @@ def _groups(batches):
 
 
 def _prune(threshold: float, tolerance: float):
-    limits = _fewest_matches(threshold, tolerance)
+    limits, rows = _fewest_matches(threshold, tolerance), _band_rows(threshold)
 
     def prune(batches):
         for group in _groups(batches):
             block, node, members, side, band, data = (group.column(i).combine_chunks() for i in range(6))
             node, side = node.to_numpy(), side.to_numpy()
             values = np.frombuffer(b"".join(data.to_pylist()), np.uint16).reshape(-1, HASHES)
-            bands = values.view(np.uint64)
+            bands = values.view(f"u{2 * rows}")
             if side[0] == 0:  # a block with itself
                 left, right = np.triu_indices(len(node), 1)
             else:
@@ -207,11 +212,11 @@ def _node(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
+def _buckets(classes: DataFrame, rows: int) -> DataFrame:
     """Documents by bucket (``key``) with its ``size``; of bands that make the same bucket, ``band`` is the first."""
     banded = classes.select("node", F.explode(F.array(*(
-        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.substring("signature", b * 2 * ROWS + 1, 2 * ROWS)).alias("key"))
-        for b in range(BANDS)))).alias("at")).select("node", "at.*")
+        F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.substring("signature", b * 2 * rows + 1, 2 * rows)).alias("key"))
+        for b in range(HASHES // rows)))).alias("at")).select("node", "at.*")
     buckets = (banded.groupBy("key").agg(F.min("band").alias("band"), F.count(F.lit(1)).alias("size"),
                                          F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"))
                .filter("size > 1").groupBy("size", "who").agg(F.min(F.struct("band", "key")).alias("at")).select("at.*", "size"))
@@ -254,7 +259,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, tol
     classes = stored(signed.filter("a is not null").groupBy("a", "b").agg(
         F.min("node").alias("node"), F.count(F.lit(1)).alias("members"), F.first("signature").alias("signature")), "text-classes")
 
-    pairs = stored(_in_blocks(_buckets(classes)).join(classes, "node").select("block", "node", "members", "side", "band", "signature")
+    pairs = stored(_in_blocks(_buckets(classes, _band_rows(threshold))).join(classes, "node").select("block", "node", "members", "side", "band", "signature")
                    .repartition("block").sortWithinPartitions("block")
                    .mapInArrow(_prune(threshold, tolerance), "block long, node long, members long, partners array<long>"), "similar-candidates")
     # All texts are shuffled once; later steps read only those that some pair needs.

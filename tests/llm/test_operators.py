@@ -92,6 +92,18 @@ def test_no_link_is_lost_between_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == plain.similar(rows)
 
 
+@pytest.mark.parametrize("threshold, changed", [(0.3, 18), (0.5, 10), (0.8, 4)])
+def test_no_link_is_lost_at_any_threshold(spark, threshold, changed):
+    # Made-up pairs of texts; changing single words brings each pair near the threshold.
+    rng = random.Random(5)
+    rows = [(2 * i + side, " ".join(f"new{i}-{k}" if side and k in gone else f"w{i}-{k}" for k in range(150)))
+            for i in range(300) for gone in [set(rng.sample(range(150), changed))] for side in (0, 1)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), threshold).collect()
+    wanted = plain.similar(rows, threshold)
+    assert sum(n for _, n in wanted.values()) > 50
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == wanted
+
+
 def test_benchmark_words_in_documents(spark, docs, pairs):
     texts = dict(pairs)
     items = [(1, " ".join(texts[27].split()[3:35]).upper()), (2, texts[0]), (10, texts[9] + "!"), (3, None), (4, "..."),
