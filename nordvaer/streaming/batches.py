@@ -38,7 +38,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def append_batch(df: DataFrame, batch_id: int, path: str, *partition_cols: str) -> None:
     """Write one micro-batch's rows under its own batch partition, replacing a replay."""
-    overwrite_partitions(df.withColumn(BATCH_COL, F.lit(batch_id)), path, *partition_cols, BATCH_COL)
+    overwrite_partitions(df.withColumn(BATCH_COL, F.lit(batch_id)), path, *partition_cols, BATCH_COL, deal_by=partition_cols)
 
 
 def drop_batch_col(df: DataFrame) -> DataFrame:
