@@ -40,7 +40,7 @@ def partial_hours(observations: DataFrame, stream: str) -> DataFrame:
 
 def store_partial_hours(observations: DataFrame, store: str, stream: str, batch_id: int) -> None:
     """Store one batch of a stream; storing it again replaces it."""
-    overwrite_partitions(partial_hours(observations, stream).withColumn("source", F.lit(f"{stream}-{batch_id}")), store, "source")
+    overwrite_partitions(partial_hours(observations, stream).withColumn("source", F.lit(f"{stream}-{batch_id}")), store, "source", deal_by=())
 
 
 def stored_partial_hours(spark: SparkSession, store: str) -> DataFrame:
@@ -64,7 +64,7 @@ def compact_partial_hours(spark: SparkSession, store: str) -> None:
     into = f"merged-{uuid.uuid4().hex}"
     merged = rows.groupBy(*STATION_HOUR, "stream").agg(
         F.sum("readings").alias("readings"), F.min("Weather_description").alias("Weather_description"), *(F.sum(c).alias(c) for c in SUMS))
-    overwrite_partitions(merged.withColumn("source", F.lit(into)), store, "source")
+    overwrite_partitions(merged.withColumn("source", F.lit(into)), store, "source", deal_by=())
     spark.createDataFrame([(s, into) for s in sources], MERGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/_merged")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from nordvaer.sources.tables import curated_projection
 from nordvaer.streaming import partials
@@ -44,3 +45,13 @@ def test_every_reading_counts_once(spark, scratch_dir, monkeypatch):
     assert hours() == expected
     partials.compact_partial_hours(spark, store)
     assert hours() == expected
+
+
+def test_the_hours_of_a_batch_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(4000).selectExpr("concat('s', id) name", "date'2025-07-01' Date_LTC", "1 Hour_LTC", "1.0 Temperature")
+    for batch_id in range(2):
+        partials.store_partial_hours(curated_projection(rows), scratch_dir, "first", batch_id)
+    assert len(spark.read.parquet(scratch_dir).inputFiles()) > 2
+    partials.compact_partial_hours(spark, scratch_dir)
+    merged = partials.stored_partial_hours(spark, scratch_dir)
+    assert merged.select(F.input_file_name()).distinct().count() > 1 and merged.count() == 4000
