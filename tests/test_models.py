@@ -93,6 +93,7 @@ def test_rain_classifier_learns_a_humidity_rule(spark):
                                          "Pressure double, Humidity double, Wind_speed double, Rain_1h double, "
                                          "Weather_description string")
     out = MO.rain_next_hour(hourly)
+    assert "Window" not in out._jdf.queryExecution().toString()  # the features are made once, not for each step of the fit
     held = out.filter(~F.col("in_training"))
     acc = held.agg(F.avg((F.col("rain_predicted") == F.col("rain_observed")).cast("double"))).first()[0]
     assert held.count() > 300 and acc > 0.9
