@@ -364,7 +364,7 @@ def deliver_hourly_batch(spark: SparkSession, store_path: str, hourly_path: str,
     upsert_touched_dates(
         batch, batch_id, store_path, hourly_path,
         lambda rows: hourly_means(rows).select(*HOURLY_COLUMNS, F.lit(batch_id).cast("int").alias("last_merge")),
-        lambda path, dates: read_curated_layer(spark, path, dates), touching=F.col("Hour_LTC").isNotNull())
+        touching=F.col("Hour_LTC").isNotNull())
 
 
 def read_merged_hours(spark: SparkSession, hourly_path: str) -> DataFrame:

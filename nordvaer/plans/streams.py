@@ -148,7 +148,7 @@ def run_date_upsert_stream(spark: SparkSession, observations_dir: str, out_dir:
                            compute, files_per_batch: int = 1, processing_time: str | None = None):
     """Keep ``out_dir/<table>`` equal to ``compute`` over every observation streamed so far.
 
-    Streamed rows are kept in a row store partitioned by local date; each
+    Streamed rows are kept in a row store bucketed by local date; each
     batch rebuilds the dates it touches.  Without ``processing_time`` the
     files present are processed and the table's path is returned; with it
     the query keeps running and is returned.
@@ -156,8 +156,7 @@ def run_date_upsert_stream(spark: SparkSession, observations_dir: str, out_dir:
     store, table_path = f"{out_dir}/observations", f"{out_dir}/{table}"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_touched_dates(curated_projection(batch), batch_id, store, table_path, compute,
-                             lambda path, dates: read_curated_layer(spark, path, dates))
+        upsert_touched_dates(curated_projection(batch), batch_id, store, table_path, compute)
 
     stream = file_stream(spark, observations_dir, CURATED_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(each_batch)

@@ -15,17 +15,20 @@ id and the same files, so every sink keys its output by that id:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nordvaer.operators.maintenance import distinct_values, overwrite_partitions
+from nordvaer.sources.tables import path_exists
 
 BATCH_COL = "stream_batch"
+MONTH_COL = "store_month"
+STORE_BUCKETS = 128  # most tasks that can rebuild dates at once
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -45,25 +48,58 @@ def drop_batch_col(df: DataFrame) -> DataFrame:
     return df.drop(BATCH_COL)
 
 
+def open_row_store(spark: SparkSession, path: str, schema: T.StructType) -> str:
+    """The catalog name of the row store at ``path``, which is made on first use.
+
+    The store is partitioned by batch and month and bucketed by local date, so
+    all rows of a date are read by one task, and an aggregate by date and other
+    columns needs no shuffle.  Rows that ``path`` holds in date folders, as
+    :func:`append_batch` writes them, are taken over once.
+    """
+    store = f"{path}/_by_date"
+    name = f"nordvaer_rows_{hashlib.sha256(store.encode()).hexdigest()[:32]}"
+    if not spark.catalog.tableExists(name):
+        earlier = path_exists(spark, path) and not path_exists(spark, f"{store}/_SUCCESS")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}, {BATCH_COL} BIGINT, {MONTH_COL} DATE) USING parquet "
+                  f"PARTITIONED BY ({BATCH_COL}, {MONTH_COL}) CLUSTERED BY (Date_LTC) INTO {STORE_BUCKETS} BUCKETS LOCATION '{store}'")
+        if path_exists(spark, store):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if earlier:
+            store_batch(spark.read.schema(schema).parquet(path), -1, name)
+    return name
+
+
+def store_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Write a batch to a row store, one file per bucket and month; storing it again replaces it."""
+    columns = [c for c in batch.sparkSession.table(store).columns if c not in (BATCH_COL, MONTH_COL)]
+    rows = (batch.repartition(STORE_BUCKETS, "Date_LTC")
+                 .select(*columns, F.trunc("Date_LTC", "month").alias(MONTH_COL)))
+    batch.sparkSession.sql(f"INSERT OVERWRITE TABLE {store} PARTITION ({BATCH_COL} = {batch_id}, {MONTH_COL}) SELECT * FROM {{rows}}", rows=rows)
+
+
 def upsert_touched_dates(batch: DataFrame, batch_id: int, store_path: str, table_path: str,
-                         compute: Callable[[DataFrame], DataFrame],
-                         read_store: Callable[[str, list], DataFrame], touching: Column | None = None) -> None:
+                         compute: Callable[[DataFrame], DataFrame], touching: Column | None = None) -> None:
     """Add a batch to the row store, then rebuild and replace every local date it touches.
 
     ``compute`` maps the store's rows of some dates to the table's rows of the
-    same dates.  ``read_store`` takes the store's path and the touched dates:
-    only their folders are listed and read back, however long the history is,
-    and only their table partitions are replaced.  With
-    ``touching``, only batch rows for which it holds touch their date.
+    same dates.  Only the months of the touched dates are listed and read back,
+    however long the history is, and only the touched partitions of the table
+    are replaced.  The history is not shuffled: an aggregate whose keys include
+    ``Date_LTC`` runs where the bucket is read, and each date is written as one
+    file.  With ``touching``, only batch rows for which it holds touch their date.
     """
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_batch(batch, batch_id, store_path, "Date_LTC")
-        touched = distinct_values(batch if touching is None else batch.filter(touching), "Date_LTC")
-    finally:
-        batch.unpersist()
+    spark = batch.sparkSession
+    store = open_row_store(spark, store_path, batch.schema)
+    store_batch(batch, batch_id, store)
+    stored = spark.table(store)
+    added = stored.filter(F.col(BATCH_COL) == batch_id)
+    touched = distinct_values(added if touching is None else added.filter(touching), "Date_LTC")
     if touched:
-        overwrite_partitions(compute(read_store(store_path, touched)), table_path, "Date_LTC")
+        months = sorted({date.replace(day=1) for date in touched})
+        history = stored.filter(F.col(MONTH_COL).isin(months) & F.col("Date_LTC").isin(touched)).drop(BATCH_COL, MONTH_COL)
+        (compute(history).write.partitionBy("Date_LTC").mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").parquet(table_path))
 
 
 def start_every(writer, checkpoint: str, processing_time: str) -> StreamingQuery:

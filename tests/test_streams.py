@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -14,6 +15,7 @@ from nordvaer.operators.climate import daily_station_summary
 from nordvaer.operators.hourly import hourly_means
 from nordvaer.plans import ingest, streams
 from nordvaer.sources.tables import read_observations, read_responses
+from nordvaer.streaming.batches import append_batch, open_row_store, upsert_touched_dates
 
 
 def land(df, landing, part, parts=2, files=2):
@@ -118,3 +120,42 @@ def test_continuous_trigger_picks_up_new_files(spark, odd_dir, scratch_dir):
         query.stop()
     got = streams.streamed_table(spark, f"{out}/coverage", streams.COVERAGE_SCHEMA)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in streams.coverage(obs).collect()])
+
+
+READINGS = "name string, Date_LTC date, Hour_LTC int, Temperature double, Pressure double, Humidity double, Wind_speed double, " \
+    "Wind_Deg double, Wind_Gust double, Rain_1h double, lat_api double, lon_api double, Weather_description string"
+
+
+def made_up_readings(spark, names, days):
+    """Made up for the tests: one reading an hour for some stations, and one without a date."""
+    rows = [(name, dt.date(2025, 3, 31) + dt.timedelta(days=day), hour, float(hour + day), *[1.0] * 8, "clear")
+            for name in names for day in days for hour in range(24)]
+    return spark.createDataFrame([*rows, ("undated", None, None, *[None] * 10)], READINGS)
+
+
+@pytest.mark.parametrize("compute", [hourly_means])
+def test_rebuilding_dates_does_not_shuffle_the_history(spark, scratch_dir, compute):
+    plans = []
+
+    def watched(rows):
+        rebuilt = compute(rows)
+        plans.append(rebuilt._jdf.queryExecution().executedPlan().toString())
+        return rebuilt
+
+    batches = [made_up_readings(spark, ["a", "b", None], range(3)), made_up_readings(spark, ["b", "c"], range(1, 5))]
+    for number, batch in [(0, batches[0]), (1, batches[1]), (1, batches[1])]:  # the last one is a replay
+        upsert_touched_dates(batch, number, f"{scratch_dir}/rows", f"{scratch_dir}/table", watched)
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+    want = compute(batches[0].unionByName(batches[1]))
+    got = spark.read.schema(want.schema).parquet(f"{scratch_dir}/table").select(*want.columns)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_rows_stored_in_date_folders_are_taken_over(spark, scratch_dir):
+    earlier, later = made_up_readings(spark, ["a"], range(3)), made_up_readings(spark, ["b"], range(2, 4))
+    append_batch(earlier, 0, f"{scratch_dir}/rows", "Date_LTC")
+    upsert_touched_dates(later, 1, f"{scratch_dir}/rows", f"{scratch_dir}/table", hourly_means)
+    spark.sql(f"DROP TABLE {open_row_store(spark, f'{scratch_dir}/rows', later.schema)}")  # as in a new session
+    upsert_touched_dates(later, 1, f"{scratch_dir}/rows", f"{scratch_dir}/table", hourly_means)
+    got = spark.read.parquet(f"{scratch_dir}/table").groupBy("name", F.col("Date_LTC").cast("string")).count().collect()
+    assert sorted(tuple(r) for r in got) == [("a", "2025-04-02", 24), ("b", "2025-04-02", 24), ("b", "2025-04-03", 24)]
