@@ -26,7 +26,7 @@ from nordvaer.operators.maintenance import (
 from nordvaer.plans.ingest import stage_triaged
 from nordvaer.schemas import CURATED_COLUMNS, CURATED_SCHEMA, HOURLY_COLUMNS, HOURLY_SCHEMA
 from nordvaer.session import run_database, run_dir
-from nordvaer.sources.tables import path_exists, read_curated_layer, read_observations, read_responses, table_path
+from nordvaer.sources.tables import path_exists, read_observations, read_responses, table_path
 from nordvaer.streaming.batches import upsert_touched_dates
 
 # Default days of the weekly snapshot and of the raw archive run.
