@@ -133,7 +133,7 @@ def made_up_readings(spark, names, days):
     return spark.createDataFrame([*rows, ("undated", None, None, *[None] * 10)], READINGS)
 
 
-@pytest.mark.parametrize("compute", [hourly_means, daily_station_summary])
+@pytest.mark.parametrize("compute", [hourly_means, daily_station_summary, streams.coverage])
 def test_rebuilding_dates_does_not_shuffle_the_history(spark, scratch_dir, compute):
     plans = []
 
