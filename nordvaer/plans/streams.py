@@ -26,6 +26,7 @@ from nordvaer.streaming.batches import (
     append_batch,
     file_stream,
     run_to_end,
+    spread_rows,
     start_every,
     upsert_touched_dates,
 )
@@ -70,7 +71,7 @@ def ingest_batch(out_dir: str):
     flattened raw layer, the curated table and the quarantine of rejects.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        triaged = P.with_triage(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        triaged = P.with_triage(spread_rows(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = P.accepted_rows(triaged)
             if not accepted.isEmpty():

@@ -39,6 +39,15 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                  .parquet(path))
 
 
+def spread_rows(batch: DataFrame) -> DataFrame:
+    """Deal a batch's rows evenly over all cores, whatever files they came in.
+
+    One task reads a whole file of a stream, so a batch of few or uneven files
+    leaves cores without work in every step that follows.
+    """
+    return batch.repartition(3 * batch.sparkSession.sparkContext.defaultParallelism)
+
+
 def append_batch(df: DataFrame, batch_id: int, path: str, *partition_cols: str) -> None:
     """Write one micro-batch's rows under its own batch partition, replacing a replay."""
     overwrite_partitions(df.withColumn(BATCH_COL, F.lit(batch_id)), path, *partition_cols, BATCH_COL, deal_by=partition_cols)
